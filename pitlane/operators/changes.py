@@ -11,26 +11,38 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 
 def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(n) for n in names]
 
 
+def _orderable(dtype: DataType) -> bool:
+    if isinstance(dtype, (VariantType, MapType)):
+        return False
+    if isinstance(dtype, ArrayType):
+        return _orderable(dtype.elementType)
+    if isinstance(dtype, StructType):
+        return all(_orderable(f.dataType) for f in dtype.fields)
+    return True
+
+
 def latest_per_key(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
     """One row per key: the row that is greatest by ``order``.
 
-    Remaining columns break ties, so the survivor is deterministic. Runs as a
+    Remaining (orderable) columns break ties, so the survivor is deterministic. Runs as a
     grouped ``max_by`` with partial aggregation, so exact repeats of a hot key
     are combined map-side before the shuffle instead of landing in one task.
     NULL key values form their own group, as in ``GROUP BY``.
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     rest = [c for c in df.columns if c not in keys]
+    ties = [c for c in rest if _orderable(df.schema[c].dataType)]
     ordering = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order_cols)],
-                        *[F.col(c).alias(f"_t_{c}") for c in rest])
+                        *[F.col(c).alias(f"_t_{c}") for c in ties])
     if not rest:
         return df.select(*keys).distinct()
     picked = df.groupBy(*keys).agg(
