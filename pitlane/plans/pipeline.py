@@ -45,6 +45,21 @@ PRESENTATION_TABLES = [
 ]
 ALL_TABLES = list(PROCESSED_TABLES.values()) + PRESENTATION_TABLES
 
+TABLE_COLUMNS = {
+    "circuits": ingest.CIRCUITS_COLUMNS,
+    "races": ingest.RACES_COLUMNS,
+    "constructor": ingest.CONSTRUCTOR_COLUMNS,
+    "driver": ingest.DRIVER_COLUMNS,
+    "results": ingest.RESULTS_COLUMNS,
+    "pit_stops": ingest.PIT_STOPS_COLUMNS,
+    "lap_times": ingest.LAP_TIMES_COLUMNS,
+    "qualifying": ingest.QUALIFYING_COLUMNS,
+    "race_results": presentation.RACE_RESULTS_COLUMNS,
+    "driver_standings": presentation.DRIVER_STANDINGS_COLUMNS,
+    "constructor_standings": presentation.CONSTRUCTOR_STANDINGS_COLUMNS,
+    "calculated_race_results": presentation.SCORED_COLUMNS,
+}
+
 SHAPE_DIMENSION = {
     "circuits": lambda df, now: ingest.shape_circuits(df, now),
     "races": lambda df, now: ingest.shape_races(df, now),
@@ -257,8 +272,10 @@ class Pipeline:
             log.write.mode("append").format("parquet").saveAsTable(self.layers.p("load_log"))
 
     def table(self, name: str) -> DataFrame:
+        """A stored table in its declared column order (partition columns in place)."""
         df = self.spark.table(self._table(name))
-        return df.drop(ingest.RACE_RANGE)
+        order = TABLE_COLUMNS.get(name)
+        return df.select(*order) if order else df.drop(ingest.RACE_RANGE)
 
 
 # ----------------------------------------------------------------- queries
