@@ -104,9 +104,19 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
+def clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Gather each partition value's rows into one task before a partitioned write.
+
+    Without this every task writes a file into every partition folder it
+    holds rows for. Partition values here hold a bounded slice (one season,
+    or a fixed range of race ids), so one writer per value stays small.
+    """
+    return df.repartition(*[F.col(c) for c in partition_by]) if partition_by else df
+
+
 def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
     """Full refresh of a managed Parquet table."""
-    w = df.write.mode("overwrite").format("parquet")
+    w = clustered(df, partition_by).write.mode("overwrite").format("parquet")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.saveAsTable(name)
@@ -130,7 +140,7 @@ def overwrite_partitions(
         return
     cols = spark.table(name).columns
     with session_conf(spark, **DYNAMIC):
-        _in_order(df, cols).write.mode("overwrite").insertInto(name)
+        clustered(_in_order(df, cols), [partition_by]).write.mode("overwrite").insertInto(name)
 
 
 def _values(df: DataFrame, column: str) -> list:
@@ -151,7 +161,8 @@ def upsert_table(
 ) -> list:
     """Keyed upsert into a partitioned table, rewriting touched partitions only.
 
-    Creates the table from ``source`` on first use. Otherwise the target is
+    An empty batch changes nothing. Creates the table from ``source`` on
+    first use. Otherwise the target is
     read only in the partitions the batch touches (static partition pruning
     on a literal list), merged with :func:`upsert`, checkpointed, and those
     partitions are overwritten. When the partition value is not a function
@@ -159,11 +170,13 @@ def upsert_table(
     row for an incoming key are touched too, so a key that moves partition
     leaves no stale copy. Returns the touched partition values.
     """
+    touched = set(_values(source, partition_by))
+    if not touched:
+        return []
     if not table_exists(spark, name):
         replace_table(source, name, [partition_by])
-        return _values(source, partition_by)
+        return sorted(touched, key=lambda v: (v is None, v))
     target = spark.table(name)
-    touched = set(_values(source, partition_by))
     if not key_fixes_partition:
         holders = target.join(source.select(*keys), list(keys), "left_semi")
         touched |= set(_values(holders, partition_by))

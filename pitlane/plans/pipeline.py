@@ -122,8 +122,6 @@ class Pipeline:
         prepare, keys, _ = ingest.FACT_SPECS[dataset]
         batch = ingest.with_race_range(prepare(self.raw.drop(dataset, file_date), now)).persist()
         try:
-            if batch.isEmpty():
-                return []
             return upsert_table(
                 self.spark, batch, self.layers.p(PROCESSED_TABLES[dataset]), keys,
                 ingest.RACE_RANGE,
@@ -146,8 +144,6 @@ class Pipeline:
             results, races, circuits, drivers, constructors, now
         ).persist()
         try:
-            if batch.isEmpty():
-                return []
             return upsert_table(
                 self.spark, batch, self.layers.g("race_results"),
                 presentation.RACE_RESULTS_KEYS, "race_year", key_fixes_partition=False,
@@ -199,11 +195,11 @@ class Pipeline:
             results, races, drivers, constructors, by_drop=False
         ).drop("file_date").persist()
         try:
-            if batch.isEmpty():
+            touched = {r[0] for r in batch.select("race_year").distinct().collect()}
+            if not touched:
                 return
             target = self.spark.table(name)
             keys = presentation.SCORED_KEYS
-            touched = {r[0] for r in batch.select("race_year").distinct().collect()}
             holders = target.join(batch.select(*keys), keys, "left_semi")
             touched |= {r[0] for r in holders.select("race_year").distinct().collect()}
             scope = target.where(F.col("race_year").isin([v for v in touched if v is not None]))
@@ -252,20 +248,27 @@ class Pipeline:
         """
         now = load_time(self.spark)
         st = FinalState(self.raw, up_to=up_to, now=now)
-        replace_table(st.circuits, self.layers.p("circuits"))
-        replace_table(st.races, self.layers.p("races"))
-        replace_table(st.constructors, self.layers.p("constructor"))
-        replace_table(st.drivers, self.layers.p("driver"))
-        for ds in FACTS:
-            fact = ingest.with_race_range(getattr(st, ds))
-            replace_table(fact, self.layers.p(PROCESSED_TABLES[ds]), [ingest.RACE_RANGE])
-        replace_table(st.race_results, self.layers.g("race_results"), ["race_year"])
-        replace_table(st.driver_standings, self.layers.g("driver_standings"), ["race_year"])
-        replace_table(st.constructor_standings, self.layers.g("constructor_standings"),
-                      ["race_year"])
-        name = self.ensure_scored_table()
-        cols = self.spark.table(name).columns
-        overwrite_partitions(self.spark, st.scored_results.select(*cols), name, "race_year")
+        prepared = st.results_prepared.persist()
+        try:
+            replace_table(st.circuits, self.layers.p("circuits"))
+            replace_table(st.races, self.layers.p("races"))
+            replace_table(st.constructors, self.layers.p("constructor"))
+            replace_table(st.drivers, self.layers.p("driver"))
+            for ds in FACTS:
+                fact = ingest.with_race_range(getattr(st, ds))
+                replace_table(fact, self.layers.p(PROCESSED_TABLES[ds]), [ingest.RACE_RANGE])
+            replace_table(st.race_results, self.layers.g("race_results"), ["race_year"])
+            # Standings derive from the race results just written, not from raw.
+            rr = self.spark.table(self.layers.g("race_results"))
+            replace_table(presentation.driver_standings_from(rr),
+                          self.layers.g("driver_standings"), ["race_year"])
+            replace_table(presentation.constructor_standings_from(rr),
+                          self.layers.g("constructor_standings"), ["race_year"])
+            name = self.ensure_scored_table()
+            cols = self.spark.table(name).columns
+            overwrite_partitions(self.spark, st.scored_results.select(*cols), name, "race_year")
+        finally:
+            prepared.unpersist()
         drops = [d for d in self.raw.drop_dates() if d <= up_to]
         for d in drops:
             log = self.spark.range(1).select(F.lit(d).alias("file_date"), now.alias("loaded_at"))

@@ -111,20 +111,22 @@ def race_results_for_drop(results_of_drop: DataFrame, races: DataFrame,
 def race_results_after_drops(st: FinalState) -> DataFrame:
     """Race results after every drop, as sequential upserts would leave them.
 
-    Per drop, the higher ``result_id`` wins a (driver_name, race_id) key;
-    across drops the latest drop wins. NULL names never match an upsert, so
-    every drop's NULL-named rows are kept.
+    Per (driver_name, race_id) the latest drop wins, and within it the
+    higher ``result_id``: one grouped ``max_by`` on (file_date, result_id).
+    NULL names never match an upsert, so an unnamed row is keyed by its drop
+    as well and every drop's unnamed rows are kept.
     """
     joined = star_join(
         st.results_prepared, st.races_by_drop, st.circuits_by_drop,
         st.drivers_by_drop, st.constructors_by_drop, True,
     )
-    rows = race_results_rows(joined, st.now)
-    per_drop = latest_per_key(rows, ["file_date", *RACE_RESULTS_KEYS], ["result_id"])
-    named = per_drop.where(F.col("driver_name").isNotNull())
-    latest = latest_per_key(named, RACE_RESULTS_KEYS, ["file_date", "result_id"])
-    unnamed = per_drop.where(F.col("driver_name").isNull())
-    return latest.unionByName(unnamed).select(*RACE_RESULTS_COLUMNS)
+    rows = race_results_rows(joined, st.now).withColumn(
+        "_unnamed_drop", F.when(F.col("driver_name").isNull(), F.col("file_date"))
+    )
+    latest = latest_per_key(
+        rows, [*RACE_RESULTS_KEYS, "_unnamed_drop"], ["file_date", "result_id"]
+    )
+    return latest.select(*RACE_RESULTS_COLUMNS)
 
 
 def touched_seasons(race_results: DataFrame, file_date: str) -> DataFrame:
