@@ -72,7 +72,7 @@ ODD_KEYS = {
     "ingest_lap_times": ["race_id", "driver_id", "lap"],
     "ingest_pit_stops": ["race_id", "driver_id", "stop"],
     "rows_per_race": ["race_id", "row_count"],
-    "result_key_multiplicity": ["race_id", "driver_id", "row_count", "result_ids"],
+    "result_key_multiplicity": ["race_id"],
     "pit_stop_summary": ["race_id", "driver_id", "stops"],
     "grid_vs_finish": ["result_id", "race_id"],
     "laps_led": ["race_id", "driver_id"],
