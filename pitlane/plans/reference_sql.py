@@ -1,7 +1,7 @@
 """Reference SQL for DuckDB stating what the queries return.
 
 Each constant reads the raw drop tables registered as views under their own
-names (``results``, ``races``, ...) and restates a query's contract
+names (``results``, ``races``, ...) and states what a query returns,
 independently of the Spark plan. The tests run both and compare.
 
 Shared fragments below define the processed and presentation tables after
