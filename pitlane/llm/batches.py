@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitlane.operators.tables import new_run_dir
@@ -31,31 +32,38 @@ def slices(texts: Sequence[str], limit: int = SLICE_CHARS) -> Iterator[tuple[int
 
 
 def map_texts(
-    docs: DataFrame, text_col: str, schema: str, fn: Callable[[list[str]], dict[str, list]]
+    docs: DataFrame, text_col: str, schema: str, fn: Callable[[list[str]], dict[str, list]],
+    limit: int = SLICE_CHARS, keep_text: bool = False,
 ) -> DataFrame:
-    """Replace ``text_col`` by the columns that ``fn`` makes of each slice of texts.
+    """Add the columns that ``fn`` makes of each slice of texts.
 
     ``fn`` gets a list of texts (null reads as empty) and returns one list or
-    array per new column. All other columns pass through unchanged.
+    array per new column. The text itself goes unless ``keep_text``. All
+    other columns pass through; one named like a new column gives way to it.
     """
-    rest = [c for c in docs.columns if c != text_col]
     new = StructType.fromDDL(schema)
+    names = new.names
+    rest = [c for c in docs.columns if c not in names and (keep_text or c != text_col)]
+    source = docs.select(*[f"`{c}`" for c in rest], F.col(text_col).alias("__text"))
     out = StructType([*(docs.schema[c] for c in rest), *new.fields])
-    names = [f.name for f in new.fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            column = batch.column(batch.num_columns - 1)
-            texts = [v or "" for v in column.to_pylist()]
-            for lo, hi in slices(texts):
+            texts = [v or "" for v in batch.column(len(rest)).to_pylist()]
+            for lo, hi in slices(texts, limit):
                 made = fn(texts[lo:hi])
                 same = [batch.column(i).slice(lo, hi - lo) for i in range(len(rest))]
-                yield pa.RecordBatch.from_arrays(
-                    [*same, *[m if isinstance(m := made[n], pa.Array) else pa.array(m) for n in names]],
-                    names=[*rest, *names],
-                )
+                added = [made[n] if isinstance(made[n], pa.Array) else pa.array(made[n]) for n in names]
+                yield pa.RecordBatch.from_arrays([*same, *added], names=[*rest, *names])
 
-    return docs.select(*[f"`{c}`" for c in [*rest, text_col]]).mapInArrow(run, out)
+    return source.mapInArrow(run, out)
+
+
+def bounded_sample(docs: DataFrame, rows: int, id_col: str = "doc_id") -> DataFrame:
+    """At most ``rows`` rows, the same ones each time: those with the smallest hashed ids."""
+    order = F.xxhash64(id_col)
+    ids = docs.select(id_col).where(F.col(id_col).isNotNull()).distinct().orderBy(order, id_col).limit(rows)
+    return docs.join(ids, id_col, "left_semi").orderBy(order, id_col).limit(rows)
 
 
 def written(df: DataFrame, label: str) -> DataFrame:

@@ -48,18 +48,23 @@ def with_fingerprint(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
     def again(x: Column, i: Column, of: str) -> Column:
         return (i > 0) & (_kmer(x) == _kmer(F.get(of, i - 1)))
 
+    # Only k-mers that repeat, and the first two different ones of each part, can matter from here on.
+    def matters(x: Column, i: Column) -> Column:
+        last, before, after = F.get(b, i - 1), F.get(b, i - 2), F.get(b, i + 1)
+        return ((i < 2) | (_part(x) != _part(before)) | (_kmer(x) == _kmer(last))
+                | (_kmer(last) == _kmer(before)) | (after.isNotNull() & (_kmer(x) == _kmer(after))))
+
+    df = df.withColumn(b, F.filter(b, matters))
     df = df.withColumn(a, F.filter(b, lambda x, i: again(x, i, b)))
-    runs = F.filter(F.transform(a, lambda x, i: F.when(~again(x, i, a), i)), lambda i: i.isNotNull())
-    df = df.withColumn(c, runs)
+    df = df.withColumn(c, F.filter(F.transform(
+        a, lambda x, i: F.when(~again(x, i, a), i)), lambda i: i.isNotNull()))
     numbered = F.flatten(F.transform(c, lambda s, j: F.transform(
         F.slice(a, s + 1, F.coalesce(F.get(c, j + 1), F.size(a)) - s),
         lambda x, o: _packed(F.xxhash64(_kmer(x), o + 1), x.bitwiseAND(F.lit(POSITION))),
     )))
-    first = F.filter(b, lambda x, i: ~again(x, i, b))
-    df = df.withColumn(b, F.when(F.size(a) == 0, F.col(b)).otherwise(F.sort_array(F.concat(first, numbered))))
-    heads = F.filter(F.transform(b, lambda x, i: F.when(
-        (i == 0) | (_part(x) != _part(F.get(b, i - 1))), i)), lambda i: i.isNotNull())
-    df = df.withColumn(c, heads)
+    df = df.withColumn(b, F.sort_array(F.concat(F.filter(b, lambda x, i: ~again(x, i, b)), numbered)))
+    df = df.withColumn(c, F.filter(F.transform(b, lambda x, i: F.when(
+        (i == 0) | (_part(x) != _part(F.get(b, i - 1))), i)), lambda i: i.isNotNull()))
 
     def signature(i: Column) -> Column:
         x, y = F.get(b, i), F.get(b, i + 1)
@@ -70,10 +75,15 @@ def with_fingerprint(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
                  .otherwise(F.xxhash64(_kmer(y), _kmer(x))))
         return F.lpad(F.lower(F.hex(F.pmod(mixed, F.lit(65535)) + 1)), 4, "0")
 
-    df = df.withColumn(a, F.transform(c, lambda i: _part(F.get(b, i)))).withColumn(c, F.transform(c, signature))
-    parts = F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda p: F.coalesce(
-        F.get(c, F.array_position(a, p.cast("bigint")).cast("int") - 1), F.lit(EMPTY)))
-    return df.withColumn(out_col, F.array_join(parts, "")).select(*keep, out_col)
+    def spread(filled: Column) -> Column:
+        return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda p: F.coalesce(
+            F.get(filled["signature"], F.array_position(filled["part"], p.cast("bigint")).cast("int") - 1),
+            F.lit(EMPTY))), "")
+
+    filled = F.struct(F.transform(c, lambda i: _part(F.get(b, i))).alias("part"),
+                      F.transform(c, signature).alias("signature"))
+    # A one-element array binds the struct to a variable, so it is computed once and not for each part.
+    return df.withColumn(out_col, F.transform(F.array(filled), spread)[0]).select(*keep, out_col)
 
 
 def likeness(left: str, right: str) -> Column:

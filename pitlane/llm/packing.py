@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -15,35 +18,74 @@ from pitlane.llm.batches import map_texts, written
 
 SEQUENCE = 4096
 END_ID = 1
-CACHED_WORDS = 200_000
+SLICE = 8_000_000
+PLAIN_WORD = "^[!-~\xa1-\xff]+$"
+#: How the tokenizer splits a word.
+WORD_PARTS = r"('s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+)"
 PIECES = pa.list_(pa.struct([
     ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())]))
 
 
-class WordIds(dict):
-    """Ids of white-space separated words as bytes, encoded once per word.
+class WordTokenizer:
+    """Ids of whole texts, found once per distinct word of a slice of texts.
 
     The tokenizer drops white space and never joins characters across it, so
-    a text's ids are those of its words.
+    a text's ids are those of its words. Words of printable Latin-1
+    characters, nearly all, take the vocabulary's merges directly: they are
+    lower-cased, split as the tokenizer splits them, and each part closed
+    with a newline that stands for its end-of-word mark. All others go
+    through the tokenizer itself.
     """
 
     def __init__(self, tokenizer_file: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        ids = self[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        return ids
-
-    def of(self, text: str) -> bytes:
-        return b"".join([self[w] for w in text.replace("\n", " ").split(" ") if w])
+        with open(tokenizer_file, encoding="utf-8") as f:
+            model = json.load(f)["model"]
+        mark = model["end_of_word_suffix"]
+        special = {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
+        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        byte_of = {chr(b): b for b in printable}
+        byte_of |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in printable)}
+        ranks = {
+            bytes(byte_of[c] for c in token.removesuffix(mark)) + b"\n" * token.endswith(mark): rank
+            for token, rank in model["vocab"].items() if token not in special
+        }
+        self.merges = tiktoken.Encoding("words", pat_str=r"[^\n]+\n", mergeable_ranks=ranks, special_tokens={})
+        self.closes = np.zeros(max(ranks.values()) + 1, bool)
+        self.closes[[rank for token, rank in ranks.items() if len(token) > 1 and token.endswith(b"\n")]] = True
+
+    def word_ids(self, words: pa.Array) -> pa.Array:
+        """Little-endian unsigned 32-bit ids of each word, as binary."""
+        plain = pc.and_(pc.match_substring_regex(words, PLAIN_WORD), pc.invert(pc.match_substring(words, "<|")))
+        parts = pc.replace_substring_regex(pc.utf8_lower(words.filter(plain)), WORD_PARTS, "\\1\n")
+        ids = self.merges.encode_to_numpy("".join(parts.to_pylist()))
+        closed = np.concatenate(([0], np.flatnonzero(self.closes[ids]) + 1))
+        ends = closed[np.concatenate(([0], np.cumsum(pc.count_substring(parts, "\n").to_numpy())))]
+        found = pa.Array.from_buffers(pa.binary(), len(parts), [
+            None, pa.py_buffer((4 * ends).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))])
+        others = [
+            np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes()
+            for w in words.filter(pc.invert(plain)).to_pylist()
+        ]
+        is_plain = plain.to_numpy(zero_copy_only=False)
+        place = np.where(is_plain, np.cumsum(is_plain) - 1, len(parts) + np.cumsum(~is_plain) - 1)
+        return pa.concat_arrays([found, pa.array(others, pa.binary())]).take(pa.array(place))
+
+    def ids(self, texts: list[str]) -> list[bytes]:
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+        words = split.flatten().dictionary_encode()
+        if not len(words):
+            return [b""] * len(texts)
+        made = self.word_ids(words.dictionary).take(words.indices)
+        ends = np.frombuffer(made.buffers()[1], np.int32)[split.offsets.to_numpy()].tolist()
+        data = memoryview(made.buffers()[2] or b"")
+        return [bytes(data[a:b]) for a, b in zip(ends, ends[1:])]
 
 
 @lru_cache(maxsize=2)
-def word_ids(tokenizer_file: str) -> WordIds:
-    """One cache of ids per Python process."""
-    return WordIds(tokenizer_file)
+def word_tokenizer(tokenizer_file: str) -> WordTokenizer:
+    """One per Python process."""
+    return WordTokenizer(tokenizer_file)
 
 
 def tokenized_pieces(
@@ -58,10 +100,10 @@ def tokenized_pieces(
     """
 
     def run(texts: list[str]) -> dict:
-        words, end = word_ids(tokenizer_file), np.array([end_id], "<u4").tobytes()
+        tokenizer, end = word_tokenizer(tokenizer_file), np.array([end_id], "<u4").tobytes()
         out = []
-        for text in texts:
-            ids = words.of(text) + end
+        for ids in tokenizer.ids(texts):
+            ids += end
             out.append([
                 {"piece": k, "start": k * length, "length": len(part) // 4, "ids": part}
                 for k in range(-(-len(ids) // (4 * length)))
@@ -70,7 +112,7 @@ def tokenized_pieces(
         return {"pieces": pa.array(out, PIECES)}
 
     schema = "pieces array<struct<piece:int,start:bigint,length:bigint,ids:binary>>"
-    made = map_texts(docs, text_col, schema, run)
+    made = map_texts(docs, text_col, schema, run, SLICE)
     rest = [c for c in made.columns if c not in ("pieces", "piece", "start", "length", "ids")]
     return made.select(*rest, F.inline("pieces"))
 

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlane.llm import bpe, packing, repetition, simhash, suffix_dedup
+from pitlane.llm import bpe, packing, repetition, simhash, suffix_dedup, toxicity
 from pitlane.llm.batches import written
 
 
@@ -57,3 +57,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def repetition_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Repetition measures of every document and whether it passes the rules."""
     return repetition.repetition_rules(_documents(spark, folder))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected severity of toxic language in every document."""
+    docs = _documents(spark, folder)
+    return toxicity.severities(docs, toxicity.train(docs, spark.read.parquet(f"{folder}/labels.parquet")))
