@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlane.llm import bpe, packing, repetition, simhash, suffix_dedup, toxicity
+from pitlane.llm import bpe, packing, quality, repetition, secret_scan, simhash, suffix_dedup, toxicity
 from pitlane.llm.batches import written
 
 
@@ -63,3 +63,27 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Expected severity of toxic language in every document."""
     docs = _documents(spark, folder)
     return toxicity.severities(docs, toxicity.train(docs, spark.read.parquet(f"{folder}/labels.parquet")))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each document is good, and whether to keep it."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang", "source")
+    model = quality.train(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    return quality.scored(docs, model).select("doc_id", "quality", "kept")
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of the secrets in every document."""
+    docs = _documents(spark, folder)
+    found = secret_scan.scan(docs, secret_scan.train(docs))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("findings", lambda f: f["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    def listed(findings: Column | str) -> Column:
+        return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
+
+    base = F.filter("findings", lambda f: f["kind"] != "model")
+    return found.select(
+        "doc_id", count("assign"), count("access"), count("hex"),
+        F.sha2(listed(base), 256).alias("base_sha256"), listed("findings").alias("spans"))

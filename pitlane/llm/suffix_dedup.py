@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitlane.llm.batches import slices
@@ -308,3 +308,8 @@ def without_repeats(docs: DataFrame, text_col: str = "text", length: int = LENGT
         F.coalesce(removed, F.lit(0)).cast("bigint").alias("n_removed"),
         F.coalesce(F.size("__spans"), F.lit(0)).cast("bigint").alias("n_spans"),
     )
+
+
+def readable(kept: str) -> Column:
+    """Remaining bytes as text, without the parts of characters that a cut left behind."""
+    return F.regexp_replace(F.make_valid_utf8(F.col(kept).cast("string")), "\ufffd", "")

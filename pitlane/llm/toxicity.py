@@ -11,13 +11,19 @@ from pyspark.sql import functions as F
 
 from pitlane.llm.batches import bounded_sample, map_texts
 
-SAMPLE_ROWS = 6_000
+SAMPLE_ROWS = 4_000
 GRADES = 4
 LETTERS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 
 
-def words(text: str) -> Counter:
-    return Counter(text.lower().encode().translate(LETTERS).split())
+def features(text: str) -> Counter:
+    """Counts of a text's words and of their beginnings, which inflection leaves."""
+    words = Counter(text.lower().encode().translate(LETTERS).split())
+    for word, n in list(words.items()):
+        for size in (4, 5):
+            if len(word) > size:
+                words[word[:size] + b"*"] += n
+    return words
 
 
 @dataclass
@@ -29,7 +35,9 @@ class Severity:
 
     def above(self, text: str) -> np.ndarray:
         """Probability that the text's grade is over 0, over 1, ..."""
-        found = set(text.lower().encode().translate(LETTERS).split()) & self.weights.keys()
+        words = set(text.lower().encode().translate(LETTERS).split())
+        words |= {w[:size] + b"*" for size in (4, 5) for w in words if len(w) > size}
+        found = words & self.weights.keys()
         return _sigmoid(sum(self.weights[w] for w in sorted(found)) - self.thresholds)
 
 
@@ -40,8 +48,8 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 def grade(counts: list[Counter], toxic: np.ndarray) -> np.ndarray:
     """Severity grades for texts of which only toxic or not is known.
 
-    0 is clean. Toxic texts are graded 1 to 3 by how many words they hold
-    that are at least ten times as common in toxic texts as in clean ones.
+    0 is clean. Toxic texts are graded 1 to 3 by how many words and word
+    beginnings they hold that are at least ten times as common in toxic texts as in clean ones.
     """
     in_toxic, in_clean = Counter(), Counter()
     for c, t in zip(counts, toxic):
@@ -53,11 +61,11 @@ def grade(counts: list[Counter], toxic: np.ndarray) -> np.ndarray:
     return np.where(toxic, 1 + (hits > cuts[0]) + (hits > cuts[1]), 0)
 
 
-def fit(counts: list[Counter], grades: np.ndarray, steps: int = 300, sparsity: float = 2e-4) -> Severity:
+def fit(counts: list[Counter], grades: np.ndarray, steps: int = 300, sparsity: float = 1e-3) -> Severity:
     """Fit weights and thresholds by proximal gradient steps.
 
-    A word counts if at least five texts have it. The penalty on absolute
-    weights leaves only words that tell grades apart.
+    A feature counts if at least five texts have it. The penalty on absolute
+    weights leaves only those that tell grades apart.
     """
     common = Counter(w for c in counts for w in c)
     vocabulary = {w: i for i, w in enumerate(sorted(w for w, k in common.items() if k >= 5))}
@@ -88,7 +96,8 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     chosen = bounded_sample(known.where("toxic = 1"), half).unionByName(bounded_sample(known.where("toxic = 0"), half))
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").limit(sample_rows).collect()
     rows = sorted(rows, key=lambda r: (r.doc_id, r.text or ""))
-    counts = [words(r.text or "") for r in rows]
+    shared: dict[bytes, bytes] = {}
+    counts = [Counter({shared.setdefault(w, w): n for w, n in features(r.text or "").items()}) for r in rows]
     return fit(counts, grade(counts, np.array([r.toxic == 1 for r in rows], bool)))
 
 
