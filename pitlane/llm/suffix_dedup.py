@@ -245,7 +245,8 @@ def repeated_spans(docs: DataFrame, text_col: str = "text", length: int = LENGTH
     spark = docs.sparkSession
     buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     keyed = docs.select(F.unhex(F.md5(text_col)).alias("key"), F.col(text_col).cast("binary").alias("body"))
-    keyed = keyed.where(F.octet_length("body") >= length)
+    # Stated here because the join below implies it: the plans stay equal and share one shuffle of the texts.
+    keyed = keyed.where((F.octet_length("body") >= length) & F.col("key").isNotNull())
     distinct = keyed.dropDuplicates(["key"])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -261,8 +262,8 @@ def repeated_spans(docs: DataFrame, text_col: str = "text", length: int = LENGTH
                 ], names=["key", "pos", "gram"])
 
     found = distinct.mapInArrow(find, "key binary, pos int, gram bigint")
-    twice = found.withColumn("n", F.count("*").over(Window.partitionBy("gram"))).where("n > 1")
-    places = twice.groupBy("key").agg(F.collect_list(F.struct("pos", "gram")).alias("places"))
+    twice = found.groupBy("gram").count().where("count > 1").select("gram")
+    places = found.join(twice, "gram").groupBy("key").agg(F.collect_list(F.struct("pos", "gram")).alias("places"))
     runs = distinct.join(places, "key").select("key", "body", "places").mapInArrow(_sorted_runs(buckets, length), RUNS)
     spans = runs.groupBy("bucket").applyInArrow(_repeats(length), "key binary, start int, end int")
     copies = keyed.select("key", F.octet_length("body").alias("end")).groupBy("key", "end").count().where("count > 1")
