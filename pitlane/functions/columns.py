@@ -47,9 +47,9 @@ def race_timestamp(date_col: Column | str, time_col: Column | str) -> Column:
     d = F.col(date_col) if isinstance(date_col, str) else date_col
     t = F.col(time_col) if isinstance(time_col, str) else time_col
     well_formed = t.rlike(r"^\d{2}:\d{2}:\d{2}$")
-    text = F.concat(d.cast("string"), F.lit(" "), t)
+    text = F.concat(d.cast("string"), F.lit(" "), t, F.lit(" +00:00"))
     return F.when(
-        well_formed, F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss"))
+        well_formed, F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss xxx"))
     )
 
 

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlane.operators.changes import upsert
@@ -126,8 +126,14 @@ def _in_order(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(*columns)
 
 
+def in_partitions(column: str, values: Sequence) -> Column:
+    """Whether a row's partition value is one of ``values``, NULL included."""
+    known = F.col(column).isin([v for v in values if v is not None])
+    return known | F.col(column).isNull() if None in values else F.coalesce(known, F.lit(False))
+
+
 def overwrite_partitions(
-    spark: SparkSession, df: DataFrame, name: str, partition_by: str
+    spark: SparkSession, df: DataFrame, name: str, *partition_by: str
 ) -> None:
     """Replace only the partitions present in ``df``; create the table if absent.
 
@@ -136,11 +142,11 @@ def overwrite_partitions(
     by ``insertInto``).
     """
     if not table_exists(spark, name):
-        replace_table(df, name, [partition_by])
+        replace_table(df, name, partition_by)
         return
     cols = spark.table(name).columns
     with session_conf(spark, **DYNAMIC):
-        clustered(_in_order(df, cols), [partition_by]).write.mode("overwrite").insertInto(name)
+        clustered(_in_order(df, cols), partition_by).write.mode("overwrite").insertInto(name)
 
 
 def _values(df: DataFrame, column: str) -> list:
@@ -182,7 +188,7 @@ def upsert_table(
         touched |= set(_values(holders, partition_by))
     if not touched:
         return []
-    scope = target.where(F.col(partition_by).isin(list(touched)))
+    scope = target.where(in_partitions(partition_by, touched))
     merged = upsert(scope, source.select(*target.columns), keys).checkpoint(eager=True)
     overwrite_partitions(spark, merged, name, partition_by)
     return sorted(touched, key=lambda v: (v is None, v))

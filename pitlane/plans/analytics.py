@@ -104,14 +104,14 @@ def teammate_head_to_head(spark, raw_dir: str) -> DataFrame:
     )
     cars = res.groupBy("race_id", "constructor_id", "driver_id").agg(
         F.min("position_order").alias("finish")
-    ).join(years, "race_id")
-    a = cars.select("race_id", "constructor_id", "race_year",
+    )
+    a = cars.select("race_id", "constructor_id",
                     F.col("driver_id").alias("driver_a"), F.col("finish").alias("fa"))
-    b = cars.select("race_id", "constructor_id", "race_year",
+    b = cars.select("race_id", "constructor_id",
                     F.col("driver_id").alias("driver_b"), F.col("finish").alias("fb"))
-    pairs = a.join(b, ["race_id", "constructor_id", "race_year"]).where(
+    pairs = a.join(b, ["race_id", "constructor_id"]).where(
         F.col("driver_a") < F.col("driver_b")
-    )
+    ).join(years, "race_id")
     return pairs.groupBy("race_year", "constructor_id", "driver_a", "driver_b").agg(
         F.count_distinct("race_id").alias("races"),
         F.count_if(F.col("fa") < F.col("fb")).alias("a_ahead"),
@@ -203,7 +203,8 @@ def season_summary(spark, raw_dir: str) -> DataFrame:
         F.sum(F.col("points").cast("double")).alias("points"),
         F.count("position").alias("_classified"),
     )
-    j = per_season.join(res, "race_year", "left")
+    res = res.withColumnRenamed("race_year", "_year")
+    j = per_season.join(res, F.col("race_year").eqNullSafe(F.col("_year")), "left")
     zero = F.lit(0).cast("bigint")
     return j.select(
         "race_year", "races",

@@ -206,8 +206,7 @@ def prepare_pit_stops(raw: DataFrame, now: Column | None = None) -> DataFrame:
         F.col("driverId").alias("driver_id"),
         "stop", "lap", "time", "duration", "milliseconds", "file_date",
     )
-    one = latest_per_key(shaped, ["file_date", *PIT_STOPS_KEYS], [])
-    return one.withColumn("ingestion_date", _now(now)).select(*PIT_STOPS_COLUMNS)
+    return shaped.withColumn("ingestion_date", _now(now)).select(*PIT_STOPS_COLUMNS)
 
 
 LAP_TIMES_COLUMNS = [
@@ -225,8 +224,7 @@ def prepare_lap_times(raw: DataFrame, now: Column | None = None) -> DataFrame:
         F.col("driverId").alias("driver_id"),
         "lap", "position", "time", "milliseconds", "file_date",
     )
-    one = latest_per_key(shaped, ["file_date", *LAP_TIMES_KEYS], [])
-    return one.withColumn("ingestion_date", _now(now)).select(*LAP_TIMES_COLUMNS)
+    return shaped.withColumn("ingestion_date", _now(now)).select(*LAP_TIMES_COLUMNS)
 
 
 QUALIFYING_COLUMNS = [
@@ -244,8 +242,7 @@ def prepare_qualifying(raw: DataFrame, now: Column | None = None) -> DataFrame:
         F.col("constructorId").alias("constructor_id"),
         "number", "position", "q1", "q2", "q3", "file_date",
     )
-    one = latest_per_key(shaped, ["file_date", *QUALIFYING_KEYS], [])
-    return one.withColumn("ingestion_date", _now(now)).select(*QUALIFYING_COLUMNS)
+    return shaped.withColumn("ingestion_date", _now(now)).select(*QUALIFYING_COLUMNS)
 
 
 FACT_SPECS = {

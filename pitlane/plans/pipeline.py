@@ -17,9 +17,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlane.operators.changes import merge_columns
+from pitlane.operators.changes import latest_per_key, merge_columns
 from pitlane.operators.tables import (
     Layers,
+    in_partitions,
     overwrite_partitions,
     replace_partitions_of,
     replace_table,
@@ -89,7 +90,7 @@ class Pipeline:
         log = self.layers.p("load_log")
         if not table_exists(self.spark, log):
             return set()
-        return {r.file_date for r in self.spark.table(log).select("file_date").collect()}
+        return {str(r.file_date) for r in self.spark.table(log).select("file_date").collect()}
 
     def _record(self, file_date: str, now: Column) -> None:
         counts = None
@@ -102,13 +103,15 @@ class Pipeline:
             c = c.select(F.lit(file_date).alias("file_date"), F.lit(t).alias("table_name"),
                          "row_count")
             counts = c if counts is None else counts.unionByName(c)
-        counts.write.mode("append").format("parquet").saveAsTable(self.layers.p("load_audit"))
+        overwrite_partitions(self.spark, counts, self.layers.p("load_audit"), "file_date")
         log = self.spark.range(1).select(F.lit(file_date).alias("file_date"),
                                          now.alias("loaded_at"))
-        log.write.mode("append").format("parquet").saveAsTable(self.layers.p("load_log"))
+        overwrite_partitions(self.spark, log, self.layers.p("load_log"), "file_date")
 
     def audit(self) -> DataFrame:
-        return self.spark.table(self.layers.p("load_audit"))
+        """Table sizes after each drop; loading a drop again replaces its rows."""
+        audit = self.spark.table(self.layers.p("load_audit"))
+        return audit.select(F.col("file_date").cast("string"), "table_name", "row_count")
 
     # ------------------------------------------------------------ processed
     def load_dimension(self, dataset: str, file_date: str, now: Column) -> None:
@@ -120,7 +123,8 @@ class Pipeline:
 
     def load_fact(self, dataset: str, file_date: str, now: Column) -> list:
         prepare, keys, _ = ingest.FACT_SPECS[dataset]
-        batch = ingest.with_race_range(prepare(self.raw.drop(dataset, file_date), now)).persist()
+        rows = latest_per_key(prepare(self.raw.drop(dataset, file_date), now), keys, ["file_date"])
+        batch = ingest.with_race_range(rows).persist()
         try:
             return upsert_table(
                 self.spark, batch, self.layers.p(PROCESSED_TABLES[dataset]), keys,
@@ -156,10 +160,7 @@ class Pipeline:
         if not seasons:
             return
         rr = self.spark.table(self.layers.g("race_results"))
-        scope = rr.where(F.col("race_year").isin(seasons)) if None not in seasons else rr.where(
-            F.col("race_year").isin([s for s in seasons if s is not None])
-            | F.col("race_year").isNull()
-        )
+        scope = rr.where(in_partitions("race_year", seasons))
         drivers = presentation.driver_standings_from(scope)
         teams = presentation.constructor_standings_from(scope)
         replace_partitions_of(self.spark, drivers, self.layers.g("driver_standings"),
@@ -202,9 +203,7 @@ class Pipeline:
             keys = presentation.SCORED_KEYS
             holders = target.join(batch.select(*keys), keys, "left_semi")
             touched |= {r[0] for r in holders.select("race_year").distinct().collect()}
-            scope = target.where(F.col("race_year").isin([v for v in touched if v is not None]))
-            if None in touched:
-                scope = scope.unionByName(target.where(F.col("race_year").isNull()))
+            scope = target.where(in_partitions("race_year", touched))
             source = batch.withColumn("created_date", now).withColumn(
                 "updated_date", F.lit(None).cast("timestamp")
             )
@@ -272,7 +271,7 @@ class Pipeline:
         drops = [d for d in self.raw.drop_dates() if d <= up_to]
         for d in drops:
             log = self.spark.range(1).select(F.lit(d).alias("file_date"), now.alias("loaded_at"))
-            log.write.mode("append").format("parquet").saveAsTable(self.layers.p("load_log"))
+            overwrite_partitions(self.spark, log, self.layers.p("load_log"), "file_date")
 
     def table(self, name: str) -> DataFrame:
         """A stored table in its declared column order (partition columns in place)."""
@@ -340,7 +339,7 @@ def reload_race_partitions(spark, raw_dir: str) -> DataFrame:
             replace_table(batch, name, [ingest.RACE_RANGE])
         else:
             ranges = [r[0] for r in batch.select(ingest.RACE_RANGE).distinct().collect()]
-            scope = spark.table(name).where(F.col(ingest.RACE_RANGE).isin(ranges))
+            scope = spark.table(name).where(in_partitions(ingest.RACE_RANGE, ranges))
             kept = scope.join(batch.select("race_id").distinct(), "race_id", "left_anti")
             merged = kept.unionByName(batch.select(*scope.columns)).checkpoint(eager=True)
             overwrite_partitions(spark, merged, name, ingest.RACE_RANGE)

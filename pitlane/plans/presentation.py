@@ -109,18 +109,24 @@ def race_results_for_drop(results_of_drop: DataFrame, races: DataFrame,
 
 
 def race_results_after_drops(st: FinalState) -> DataFrame:
-    """Race results after every drop, as sequential upserts would leave them.
+    """Race results after every drop, as sequential upserts would leave them."""
+    return race_results_of(
+        st.results_prepared, st.races_by_drop, st.circuits_by_drop,
+        st.drivers_by_drop, st.constructors_by_drop, st.now,
+    )
+
+
+def race_results_of(prepared: DataFrame, races: DataFrame, circuits: DataFrame,
+                    drivers: DataFrame, constructors: DataFrame, now: Column) -> DataFrame:
+    """Race results of prepared results and each drop's own dimension snapshots.
 
     Per (driver_name, race_id) the latest drop wins, and within it the
     higher ``result_id``: one grouped ``max_by`` on (file_date, result_id).
     NULL names never match an upsert, so an unnamed row is keyed by its drop
     as well and every drop's unnamed rows are kept.
     """
-    joined = star_join(
-        st.results_prepared, st.races_by_drop, st.circuits_by_drop,
-        st.drivers_by_drop, st.constructors_by_drop, True,
-    )
-    rows = race_results_rows(joined, st.now).withColumn(
+    joined = star_join(prepared, races, circuits, drivers, constructors, True)
+    rows = race_results_rows(joined, now).withColumn(
         "_unnamed_drop", F.when(F.col("driver_name").isNull(), F.col("file_date"))
     )
     latest = latest_per_key(

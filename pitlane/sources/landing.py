@@ -39,10 +39,6 @@ FORMATS = {
     "qualifying": ("qualifying", "json_array"),
 }
 
-# Records per multi-line JSON array file; a drop larger than this is split
-# over several array files in its folder.
-ARRAY_FILE_RECORDS = 200_000
-
 DATE_IN_PATH = r"/(\d{4}-\d{2}-\d{2})/"
 
 # Text is kept exactly: CSV must not trim leading or trailing spaces.
@@ -54,12 +50,14 @@ def folder(root: str, file_date: str, dataset: str) -> str:
 
 
 def _json_arrays(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Join one partition's JSON records into a single array document."""
-    lines = []
+    """Turn a partition's JSON records into the lines of one array document."""
+    mark = "["
     for pdf in batches:
-        lines.extend(pdf["j"].tolist())
-    if lines:
-        yield pd.DataFrame({"value": ["[\n" + ",\n".join(lines) + "\n]"]})
+        if len(pdf):
+            yield pd.DataFrame({"value": [mark + pdf["j"].iloc[0], *("," + pdf["j"].iloc[1:])]})
+            mark = ","
+    if mark == ",":
+        yield pd.DataFrame({"value": ["]"]})
 
 
 def write_drop(df: DataFrame, root: str, file_date: str, dataset: str) -> str:
@@ -75,13 +73,8 @@ def write_drop(df: DataFrame, root: str, file_date: str, dataset: str) -> str:
     elif kind == "csv_parts":
         rows.write.mode("overwrite").options(**CSV_KEEP_SPACES).csv(path)
     else:
-        n = max(1, -(-rows.count() // ARRAY_FILE_RECORDS))
-        docs = (
-            rows.select(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).alias("j"))
-            .repartition(n)
-            .mapInPandas(_json_arrays, "value string")
-        )
-        docs.write.mode("overwrite").text(path)
+        records = rows.select(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).alias("j"))
+        records.mapInPandas(_json_arrays, "value string").write.mode("overwrite").text(path)
     return path
 
 

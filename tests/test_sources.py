@@ -1,9 +1,12 @@
 """Sources and sinks: feed-format round trips, API pages, streams and plans."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from pitlane.operators.tables import Layers
 from pitlane.plans import ingest, presentation, sources_jobs
-from pitlane.sources import api_pages
+from pitlane.sources import api_pages, landing
+from pitlane.sources.raw import RawDrops
 from pitlane.streaming import arrivals
 from tests.util import spark_rows
 
@@ -50,22 +53,30 @@ def test_api_pages_skip_broken_and_repeated_pages(spark):
     assert audit["drivers"].broken == 1 and not audit["drivers"].complete
 
 
-def test_results_stream_restart_processes_nothing_twice(spark, small):
-    from pitlane.operators.tables import Layers
-    from pitlane.sources.raw import RawDrops
-
+@pytest.mark.parametrize("files_per_batch", [1, 2, 100])
+def test_stream_result_does_not_depend_on_batches(spark, small, files_per_batch):
     raw = RawDrops(spark, small)
     layers = Layers.fresh(spark, "test-stream")
     layers.create()
     root = f"{layers.root}/landing"
-    arrivals.land_dataset(raw, root, "results")
-    table, ckpt = layers.p("results"), f"{layers.root}/_ckpt"
-    arrivals.ingest_results_stream(spark, root, table, ckpt, files_per_batch=1)
-    first = spark_rows(spark.table(table).drop("ingestion_date", "race_range"))
-    arrivals.ingest_results_stream(spark, root, table, ckpt, files_per_batch=1)
-    again = spark_rows(spark.table(table).drop("ingestion_date", "race_range"))
-    batch = spark_rows(ingest.ingest_results(spark, small).drop("ingestion_date"))
-    assert first == again == batch
+    landing.land_all({"results": raw.table("results").repartition(3)}, root)
+    table, checkpoint = layers.p("results"), f"{layers.root}/_checkpoint"
+    for _ in range(2):  # the second run finds no new files
+        arrivals.ingest_stream(spark, root, "results", table, checkpoint, files_per_batch)
+    got = spark_rows(spark.table(table).drop("ingestion_date", "race_range"))
+    assert got == spark_rows(ingest.ingest_results(spark, small).drop("ingestion_date"))
+
+
+@pytest.mark.parametrize("dataset", ["pit_stops", "qualifying"])
+def test_array_files_stream_like_the_batch_table(spark, small, dataset):
+    layers = Layers.fresh(spark, "test-stream")
+    layers.create()
+    root, table = f"{layers.root}/landing", layers.p(dataset)
+    arrivals.land_dataset(RawDrops(spark, small), root, dataset)
+    arrivals.ingest_stream(spark, root, dataset, table, f"{layers.root}/_checkpoint")
+    got = spark_rows(spark.table(table).drop("ingestion_date", "race_range"))
+    want = ingest.fact_after_drops(RawDrops(spark, small).table(dataset), dataset)
+    assert got == spark_rows(want.drop("ingestion_date"))
 
 
 def test_standings_stream_equals_batch(spark, small):
