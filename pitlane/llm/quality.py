@@ -98,7 +98,7 @@ def co_train(views: list[np.ndarray], y: np.ndarray, others: list[np.ndarray]) -
     view's training rows, at most ``ADDED`` of each kind. A view that is sure
     of nothing teaches nothing.
     """
-    held = np.arange(len(y)) % 3 == 0
+    held = np.random.default_rng(0).random(len(y)) < 1 / 3
     rows = [(v[~held], y[~held].astype(float)) for v in views]
     for turn in range(ROUNDS + 1):
         fitted = [fit_view(x, t, v[held], y[held]) for (x, t), v in zip(rows, views)]

@@ -23,7 +23,7 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=@-]{12,}")
 DIGIT = re.compile(r"[0-9]")
 BEFORE, WIDTH = 24, 64
 SAMPLE_DOCS, SAMPLE_CANDIDATES = 20_000, 8_000
-RECALL = 0.99
+RECALL, SURE = 0.99, 0.9
 MASK = "[SECRET]"
 
 FINDINGS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())]))
@@ -131,18 +131,19 @@ def calibrated(scores: np.ndarray, y: np.ndarray, steps: int = 500) -> tuple[flo
 def fit_network(windows: list[str], y: np.ndarray, recall: float = RECALL) -> Network | None:
     """Train on two thirds, calibrate on the rest, and set the threshold there.
 
-    The threshold is the highest that still finds the share ``recall`` of the
-    held-out secrets, and never under one half. Without enough findings of
+    The threshold is ``SURE``, or lower if it takes that to find the share
+    ``recall`` of the held-out secrets. Without enough findings of
     both kinds there is no network.
     """
     if min(y.sum(), (~y).sum()) < 10:
         return None
-    held = np.arange(len(y)) % 3 == 0
+    held = np.zeros(len(y), bool)
+    held[np.flatnonzero(y)[::3]] = held[np.flatnonzero(~y)[::3]] = True
     x, network = codes(windows), Network.fresh()
     network.fit(x[~held], y[~held])
     network.scale = calibrated(np.concatenate([network._forward(part)[-1] for part in np.array_split(x[held], 16)]), y[held])
     found = network.scores([w for w, h in zip(windows, held) if h])[y[held]]
-    network.threshold = max(0.5, float(np.quantile(found, 1 - recall))) if len(found) else 0.5
+    network.threshold = min(SURE, float(np.quantile(found, 1 - recall)))
     return network
 
 

@@ -61,14 +61,22 @@ def grade(counts: list[Counter], toxic: np.ndarray) -> np.ndarray:
     return np.where(toxic, 1 + (hits > cuts[0]) + (hits > cuts[1]), 0)
 
 
-def fit(counts: list[Counter], grades: np.ndarray, steps: int = 300, sparsity: float = 1e-3) -> Severity:
+def fit(counts: list[Counter], grades: np.ndarray, steps: int = 400, sparsity: float = 1e-3) -> Severity:
     """Fit weights and thresholds by proximal gradient steps.
 
-    A feature counts if at least five texts have it. The penalty on absolute
+    A feature counts if at least five texts have it and its share differs
+    between toxic and clean texts by more than chance allows. The penalty on absolute
     weights leaves only those that tell grades apart.
     """
-    common = Counter(w for c in counts for w in c)
-    vocabulary = {w: i for i, w in enumerate(sorted(w for w, k in common.items() if k >= 5))}
+    bad, n = grades > 0, len(counts)
+    common, in_bad = Counter(w for c in counts for w in c), Counter(w for c, b in zip(counts, bad) if b for w in c)
+
+    def telling(w: bytes, k: int) -> bool:
+        gap = in_bad[w] / max(1, bad.sum()) - (k - in_bad[w]) / max(1, n - bad.sum())
+        noise = k / n * (1 - k / n) * n / max(1, bad.sum() * (n - bad.sum()))
+        return k >= 5 and gap * gap > 12 * noise
+
+    vocabulary = {w: i for i, w in enumerate(sorted(w for w, k in common.items() if telling(w, k)))}
     sizes = [len(c.keys() & vocabulary.keys()) for c in counts]
     column = np.array([vocabulary[w] for c in counts for w in sorted(c.keys() & vocabulary.keys())], np.int64)
     row = np.repeat(np.arange(len(counts)), sizes)
