@@ -1,7 +1,5 @@
 """Row-change operators on small made-up tables, including NULL cases."""
 
-import datetime as dt
-
 from pyspark.sql import functions as F
 
 from pitlane.operators.changes import (
@@ -62,29 +60,22 @@ def test_insert_missing_restores_only_absent_keys(spark):
     assert rows(insert_missing(cur, old, ["id"])) == [(1, "a", 1, "x"), (2, "B", 2, "x")]
 
 
-def test_three_day_merge_with_per_column_assignments(spark):
-    """Made-up driver records merged over three days (10, 15, then 20 rows)."""
-    schema = "driver_id INT, dob DATE, forename STRING, surname STRING"
-    target = spark.createDataFrame(
-        [], schema + ", created_date DATE, updated_date DATE")
-
-    def day(ids, upper):
-        data = [(i, dt.date(1980, 1, i), f"name{i}".upper() if upper else f"name{i}",
-                 f"sur{i}") for i in ids]
-        return spark.createDataFrame(data, schema)
-
-    run = [dt.date(2021, 3, 21), dt.date(2021, 3, 28), dt.date(2021, 4, 18)]
-    days = [day(range(1, 11), False), day(range(6, 16), True),
-            day(list(range(1, 6)) + list(range(16, 21)), True)]
-    for when, src in zip(run, days):
-        upd = {c: (lambda t, s, c=c: s(c)) for c in ("dob", "forename", "surname")}
-        upd["updated_date"] = lambda t, s, when=when: F.lit(when)
-        ins = {c: (lambda s, c=c: s(c)) for c in ("driver_id", "dob", "forename", "surname")}
-        ins["created_date"] = lambda s, when=when: F.lit(when)
-        target = merge_columns(target, src, ["driver_id"], upd, ins).checkpoint()
-    got = {r.driver_id: r for r in target.collect()}
-    assert len(got) == 20
-    assert got[1].forename == "NAME1" and got[1].updated_date == run[2]
-    assert got[1].created_date == run[0]
-    assert got[8].updated_date == run[1] and got[8].forename == "NAME8"
-    assert got[16].created_date == run[2] and got[16].updated_date is None
+def test_merge_assigns_columns_by_match_and_insert(spark):
+    """Made-up stock counts: a NULL key, a key that pauses, and a value that changes back."""
+    stock = spark.createDataFrame([], "item STRING, amount INT, first_seen INT, last_changed INT")
+    deliveries = [
+        [("bolt", 5), ("nut", 7), (None, 1)],
+        [("bolt", 9), (None, 2)],
+        [("bolt", 5), ("nut", 7), ("gear", 3)],
+    ]
+    for week, delivery in enumerate(deliveries):
+        stock = merge_columns(
+            stock, spark.createDataFrame(delivery, "item STRING, amount INT"), ["item"],
+            {"amount": lambda t, s: s("amount"),
+             "last_changed": lambda t, s, week=week: F.when(t("amount") != s("amount"), week).otherwise(t("last_changed"))},
+            {"item": lambda s: s("item"), "amount": lambda s: s("amount"),
+             "first_seen": lambda s, week=week: F.lit(week)},
+        ).checkpoint()
+    assert rows(stock) == sorted([
+        ("bolt", 5, 0, 2), ("nut", 7, 0, None), ("gear", 3, 2, None), (None, 1, 0, None), (None, 2, 1, None),
+    ], key=str)
