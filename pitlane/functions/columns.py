@@ -14,6 +14,9 @@ FEED_NULL = "\\N"
 # Lap and qualifying times: minutes, a colon, seconds and milliseconds.
 LAP_TIME_PATTERN = r"^\s*(\d+):(\d{2})\.(\d{3})\s*$"
 
+# Pit stop durations: seconds, or minutes and two digits of seconds below 60.
+DURATION_PATTERN = r"^\s*(?:(\d{1,6}):(?=[0-5]\d\.))?(\d{1,6})\.(\d{3})\s*$"
+
 
 def text_to_double(c: Column | str) -> Column:
     """Parse text such as a coordinate into a DOUBLE.
@@ -39,6 +42,13 @@ def is_bad_number(c: Column | str) -> Column:
     )
 
 
+def duration_text_to_ms(c: Column | str) -> Column:
+    """Milliseconds of a duration such as ``23.456`` or ``1:02.345``; NULL for other text."""
+    c = F.col(c) if isinstance(c, str) else c
+    minutes, seconds, millis = [F.regexp_extract(c, DURATION_PATTERN, i).try_cast("bigint") for i in (1, 2, 3)]
+    return F.coalesce(minutes, F.lit(0)) * 60_000 + seconds * 1_000 + millis
+
+
 def race_timestamp(date_col: Column | str, time_col: Column | str) -> Column:
     """Combine a DATE and an ``HH:mm:ss`` text into a UTC timestamp.
 

@@ -47,6 +47,16 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet in a fresh run folder and read it back.
+
+    For results that several later steps read, or that must be kept.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def session_conf(spark: SparkSession, **settings: str):
     """Set session options for a block and restore them afterwards."""
@@ -63,6 +73,8 @@ def session_conf(spark: SparkSession, **settings: str):
                 spark.conf.set(k, v)
 
 
+STORE_COMMENT = "race tables kept by pitlane"
+
 DYNAMIC = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
 
 
@@ -71,9 +83,10 @@ class Layers:
     """Names and folder of the processed and presentation databases of a run."""
 
     spark: SparkSession
-    root: str
+    root: str | None
     processed: str
     presentation: str
+    lasting: bool = False
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "layers") -> Layers:
@@ -81,12 +94,28 @@ class Layers:
         tag = root.rsplit("-", 1)[-1]
         return cls(spark, root, f"processed_{tag}", f"presentation_{tag}")
 
+    @classmethod
+    def named(cls, spark: SparkSession, name: str, root: str | None = None) -> Layers:
+        """A store that outlasts the run: ``<name>_processed`` and ``<name>_presentation``.
+
+        Later runs with the same catalog go on from its tables. Its files lie
+        under ``root``, or in the warehouse. Loads replace tables, so databases
+        of these names that were not made as a store are refused.
+        """
+        made = cls(spark, root, f"{name}_processed", f"{name}_presentation", lasting=True)
+        for db in (made.processed, made.presentation):
+            if spark.catalog.databaseExists(db) and spark.catalog.getDatabase(db).description != STORE_COMMENT:
+                raise ValueError(f"database {db} exists and is not a store of race tables")
+        return made
+
     def create(self) -> None:
-        ensure_database(self.spark, self.processed, f"{self.root}/processed")
-        ensure_database(self.spark, self.presentation, f"{self.root}/presentation")
+        for db, folder in ((self.processed, "processed"), (self.presentation, "presentation")):
+            ensure_database(self.spark, db, f"{self.root}/{folder}" if self.root else None)
 
     def reset(self) -> None:
-        """Drop and recreate both databases (they belong to this run)."""
+        """Drop and recreate both databases; only for those that belong to this run."""
+        if self.lasting:
+            raise ValueError("a lasting store is not reset; load into one of another name")
         for db in (self.processed, self.presentation):
             self.spark.sql(f"DROP DATABASE IF EXISTS {db} CASCADE")
         self.create()
@@ -100,13 +129,22 @@ class Layers:
 
 def ensure_database(spark: SparkSession, name: str, location: str | None = None) -> None:
     loc = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}{loc}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} COMMENT '{STORE_COMMENT}'{loc}")
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
+def register_files(spark: SparkSession, name: str, folder: str) -> None:
+    """Make a partitioned Parquet folder an external table, with all its partitions.
+
+    The files stay as they are, also when the table is dropped.
+    """
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{folder}'")
+    spark.sql(f"MSCK REPAIR TABLE {name}")
+
+
 def clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Gather each partition value's rows into one task before a partitioned write.
 

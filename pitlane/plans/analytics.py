@@ -72,6 +72,28 @@ def pit_stop_summary(spark, raw_dir: str) -> DataFrame:
     )
 
 
+def stint_pace(spark, raw_dir: str) -> DataFrame:
+    """Lap times between pit stops: best, mean and how much the pace fades per lap.
+
+    A stop ends the stint with its own lap. Races without pit stop records
+    are left out, since their stints are unknown. Only the few stops of a
+    driver in a race are gathered, to number that driver's laps.
+    """
+    st = state(spark, raw_dir)
+    stops = st.pit_stops.groupBy("race_id", "driver_id").agg(F.collect_set("lap").alias("stops"))
+    laps = st.lap_times.join(st.pit_stops.select("race_id").distinct(), "race_id", "left_semi")
+    ended = F.size(F.filter(F.coalesce("stops", F.array().cast("array<int>")), lambda s: s < F.col("lap")))
+    numbered = laps.join(stops, ["race_id", "driver_id"], "left").withColumn("stint", ended + 1)
+    return numbered.groupBy("race_id", "driver_id", "stint").agg(
+        F.min("lap").alias("first_lap"),
+        F.max("lap").alias("last_lap"),
+        F.count("*").alias("laps"),
+        F.min("milliseconds").alias("best_ms"),
+        F.avg("milliseconds").alias("mean_ms"),
+        F.regr_slope("milliseconds", "lap").alias("fade_ms"),
+    )
+
+
 def grid_vs_finish(spark, raw_dir: str) -> DataFrame:
     st = state(spark, raw_dir)
     quali = latest_per_key(

@@ -47,14 +47,16 @@ def driver_history_table(raw: RawDrops) -> tuple[DataFrame, DataFrame]:
     return hist, versions
 
 
-def stored_driver_history(spark: SparkSession, raw: RawDrops) -> H.VersionedTable:
-    """Commit each drivers drop in order to a stored versioned table."""
-    layers = Layers.fresh(spark, "history")
+def stored_driver_history(spark: SparkSession, raw: RawDrops, layers: Layers | None = None) -> H.VersionedTable:
+    """Commit the drivers drops that a store lacks, in order, to its versioned table."""
+    layers = layers or Layers.fresh(spark, "history")
     layers.create()
     table = H.VersionedTable(spark, layers.p("driver"), DRIVER_KEYS)
     snaps, versions = driver_snapshots(raw)
     _check_snapshots(snaps)
-    for row in versions.orderBy("version").collect():
+    last = table.last_version()
+    missing = versions if last is None else versions.where(F.col("version") > last)
+    for row in missing.orderBy("version").collect():
         snap = snaps.where(F.col("version") == row.version).drop("version")
         table.commit(snap, F.lit(row.committed_at), "WRITE")
     return table
@@ -66,7 +68,15 @@ def driver_history(spark, raw_dir: str) -> DataFrame:
     return table.history().select(*DRIVER_KEYS, *DRIVER_VALUES, "valid_from", "valid_to")
 
 
-def as_of_version(spark, raw_dir: str, v: int = 2) -> DataFrame:
+def as_of_version(spark, raw_dir: str, v: int = 2, layers: Layers | None = None) -> DataFrame:
+    """The driver table at version ``v``.
+
+    With a store, versions it has expired are an error; without one, history
+    is rebuilt from the drops and holds them all.
+    """
+    if layers is not None:
+        table = stored_driver_history(spark, RawDrops(spark, raw_dir), layers)
+        return table.as_of_version(v).select(*DRIVER_KEYS, *DRIVER_VALUES)
     hist, versions = driver_history_table(RawDrops(spark, raw_dir))
     last = versions.agg(F.max("version")).first()[0]
     if last is None or v < 0 or v > last:
@@ -89,9 +99,9 @@ def change_summary(spark, raw_dir: str) -> DataFrame:
     return H.change_summary(hist, versions, DRIVER_KEYS)
 
 
-def expire_history(spark, raw_dir: str, h: int | None = None) -> DataFrame:
+def expire_history(spark, raw_dir: str, h: int | None = None, layers: Layers | None = None) -> DataFrame:
     """Purge history superseded at or before ``h`` (default: the last version)."""
-    table = stored_driver_history(spark, RawDrops(spark, raw_dir))
+    table = stored_driver_history(spark, RawDrops(spark, raw_dir), layers)
     horizon = table.last_version() if h is None else h
     return table.expire(horizon).select(*DRIVER_KEYS, *DRIVER_VALUES, "valid_from", "valid_to")
 

@@ -28,7 +28,9 @@ from pitlane.operators.tables import (
     upsert_table,
 )
 from pitlane.plans import ingest, presentation
+from pitlane.plans.sources_jobs import land_drops
 from pitlane.plans.state import FinalState
+from pitlane.sources.landing import LandedDrops
 from pitlane.sources.raw import DATASETS, DIMENSIONS, FACTS, RawDrops
 
 PROCESSED_TABLES = {
@@ -119,13 +121,18 @@ class Pipeline:
         name = self.layers.p(PROCESSED_TABLES[dataset])
         if rows.isEmpty() and table_exists(self.spark, name):
             return
+        self.before_write(dataset, file_date, rows, [])
         replace_table(rows, name)
 
+    def before_write(self, dataset: str, file_date: str, rows: DataFrame, keys: list[str]) -> None:
+        """Called with the rows of each processed table about to be stored."""
+
     def load_fact(self, dataset: str, file_date: str, now: Column) -> list:
         prepare, keys, _ = ingest.FACT_SPECS[dataset]
         rows = latest_per_key(prepare(self.raw.drop(dataset, file_date), now), keys, ["file_date"])
         batch = ingest.with_race_range(rows).persist()
         try:
+            self.before_write(dataset, file_date, batch, [*keys, ingest.RACE_RANGE])
             return upsert_table(
                 self.spark, batch, self.layers.p(PROCESSED_TABLES[dataset]), keys,
                 ingest.RACE_RANGE,
@@ -249,13 +256,7 @@ class Pipeline:
         st = FinalState(self.raw, up_to=up_to, now=now)
         prepared = st.results_prepared.persist()
         try:
-            replace_table(st.circuits, self.layers.p("circuits"))
-            replace_table(st.races, self.layers.p("races"))
-            replace_table(st.constructors, self.layers.p("constructor"))
-            replace_table(st.drivers, self.layers.p("driver"))
-            for ds in FACTS:
-                fact = ingest.with_race_range(getattr(st, ds))
-                replace_table(fact, self.layers.p(PROCESSED_TABLES[ds]), [ingest.RACE_RANGE])
+            write_processed(st, self.layers)
             replace_table(st.race_results, self.layers.g("race_results"), ["race_year"])
             # Standings derive from the race results just written, not from raw.
             rr = self.spark.table(self.layers.g("race_results"))
@@ -280,6 +281,48 @@ class Pipeline:
         return df.select(*order) if order else df.drop(ingest.RACE_RANGE)
 
 
+def write_processed(st: FinalState, layers: Layers) -> None:
+    """Write the eight processed tables as they stand after a run of drops."""
+    for ds in DIMENSIONS:
+        replace_table(getattr(st, ds), layers.p(PROCESSED_TABLES[ds]))
+    for ds in FACTS:
+        fact = ingest.with_race_range(getattr(st, ds))
+        replace_table(fact, layers.p(PROCESSED_TABLES[ds]), [ingest.RACE_RANGE])
+
+
+class LoggedPipeline(Pipeline):
+    """Also logs how many rows each drop adds to and replaces in every processed table.
+
+    An entry is written before its table changes and never again, so a load
+    that stops half-way and starts anew logs what it would have without the stop.
+    """
+
+    def before_write(self, dataset: str, file_date: str, rows: DataFrame, keys: list[str]) -> None:
+        log, table = self.layers.p("load_changes"), PROCESSED_TABLES[dataset]
+        entry = (F.col("file_date") == file_date) & (F.col("table_name") == table)
+        if table_exists(self.spark, log) and not self.spark.table(log).where(entry).isEmpty():
+            return
+        records = self.raw.drop(dataset, file_date).count()
+        if not records:
+            return
+        incoming, before, updated, name = rows.count(), 0, 0, self.layers.p(table)
+        if keys and table_exists(self.spark, name):
+            held = self.spark.table(name)
+            before, updated = held.count(), rows.join(held.select(*keys), keys, "left_semi").count()
+        counts = self.spark.range(1).select(
+            F.lit(records).cast("bigint").alias("records"),
+            F.lit(incoming - updated).cast("bigint").alias("inserted"),
+            F.lit(updated).cast("bigint").alias("updated"),
+            F.lit(before + incoming - updated).cast("bigint").alias("row_count"),
+            F.lit(file_date).alias("file_date"), F.lit(table).alias("table_name"),
+        )
+        overwrite_partitions(self.spark, counts, log, "file_date", "table_name")
+
+    def changes(self) -> DataFrame:
+        return self.spark.table(self.layers.p("load_changes")).select(
+            F.col("file_date").cast("string"), "table_name", "records", "inserted", "updated", "row_count")
+
+
 # ----------------------------------------------------------------- queries
 
 def load_drop(spark, raw_dir: str, file_date: str | None = None) -> DataFrame:
@@ -308,6 +351,23 @@ def replay_all_drops(spark, raw_dir: str) -> DataFrame:
     return pipe.replay()
 
 
+def load_landed_drops(landed: LandedDrops, layers: Layers) -> DataFrame:
+    """Load the landed drops that a store lacks, in date order; gives its log."""
+    pipe = LoggedPipeline(landed.spark, landed, layers)
+    pipe.replay()
+    return pipe.changes()
+
+
+def load_new_drops(spark, raw_dir: str, layers: Layers | None = None) -> DataFrame:
+    """Land the raw tables' drops as feed files and load those the store lacks.
+
+    ``layers`` is a lasting store (:meth:`Layers.named`), which keeps its
+    tables and log between runs; without one a new store takes every drop.
+    """
+    root, _ = land_drops(spark, raw_dir)
+    return load_landed_drops(LandedDrops(spark, root), layers or Layers.fresh(spark, "store"))
+
+
 def standings_as_of_drop(spark, raw_dir: str, file_date: str | None = None) -> DataFrame:
     """Driver standings as they stood right after drop ``file_date`` (default: third drop).
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitlane.operators.changes import latest_per_key
+from pitlane.operators.tables import stored
 from pitlane.plans.state import FinalState, state
 
 RACE_RESULTS_COLUMNS = [
@@ -342,52 +343,50 @@ def driver_standings_whole_season(spark, raw_dir: str) -> DataFrame:
     )
 
 
-def standings_progression(spark, raw_dir: str) -> DataFrame:
-    """Championship table after every round of each season.
-
-    Per (season, driver) the points of each round are summed once, then a
-    running sum over rounds gives the cumulative figures. A driver enters the
-    table at their first round and stays for every later round of the season
-    present in race results, so rounds are expanded by a join on season with
-    the round list (rounds per season are bounded), and the running totals
-    carried forward.
+def progression(st: FinalState, race_results: DataFrame, name: str) -> DataFrame:
+    """Cumulative points, wins and rank per season after every round, for each ``name``.
+
+    The totals of each round are written once, as three steps read them. A
+    name enters the table at its first round and stays for all later rounds
+    of the season; rounds it missed add nothing.
     """
-    st = state(spark, raw_dir)
-    rr = st.race_results.where(F.col("driver_name").isNotNull())
     # One round per race: a calendar repeating a race id must not count it twice.
     rounds = st.races.groupBy("race_id").agg(F.min("round").alias("round"))
-    per_round = (
-        rr.join(rounds, "race_id")
-        .groupBy("race_year", "round", "driver_name")
-        .agg(
-            F.sum(F.col("points").cast("double")).alias("pts"),
-            F.count_if(F.col("position") == 1).alias("w"),
-        )
-    )
-    season_rounds = per_round.select("race_year", "round").distinct()
-    first_round = per_round.groupBy("race_year", "driver_name").agg(
-        F.min("round").alias("entry_round")
-    )
-    grid = (
-        first_round.join(season_rounds, "race_year")
-        .where(F.col("round") >= F.col("entry_round"))
-        .drop("entry_round")
-    )
-    filled = grid.join(per_round, ["race_year", "round", "driver_name"], "left")
-    run = Window.partitionBy("race_year", "driver_name").orderBy("round").rowsBetween(
+    per_round = stored(
+        race_results.join(rounds, "race_id").where("race_year is not null and round is not null")
+        .groupBy("race_year", "round", name)
+        .agg(F.sum(F.col("points").cast("double")).alias("pts"), F.count_if(F.col("position") == 1).alias("w")),
+        "rounds",
+    )
+    entries = per_round.groupBy("race_year", name).agg(F.min("round").alias("entry_round"))
+    later = entries.join(per_round.select("race_year", "round").distinct(), "race_year").where(
+        F.col("round") > F.col("entry_round")
+    ).select("race_year", "round", name, F.lit(None).cast("double").alias("pts"), F.lit(0).cast("bigint").alias("w"))
+    filled = per_round.unionByName(later).groupBy("race_year", "round", name).agg(
+        F.sum("pts").alias("pts"), F.sum("w").alias("w"))
+    run = Window.partitionBy("race_year", name).orderBy("round").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     cum = filled.select(
-        "race_year", "round", "driver_name",
-        F.sum("pts").over(run).alias("cum_points"),
-        F.coalesce(F.sum("w").over(run), F.lit(0)).cast("bigint").alias("cum_wins"),
-    )
+        "race_year", "round", name, F.sum("pts").over(run).alias("cum_points"), F.sum("w").over(run).alias("cum_wins"))
     rank_w = Window.partitionBy("race_year", "round").orderBy(
         F.col("cum_points").desc_nulls_last(), F.col("cum_wins").desc_nulls_last()
     )
     return cum.withColumn("rank", F.rank().over(rank_w))
 
 
+def standings_progression(spark, raw_dir: str) -> DataFrame:
+    """Drivers' championship table after every round of each season."""
+    st = state(spark, raw_dir)
+    return progression(st, st.race_results.where(F.col("driver_name").isNotNull()), "driver_name")
+
+
+def constructor_standings_progression(spark, raw_dir: str) -> DataFrame:
+    """Constructors' championship table after every round; all cars of a team count."""
+    st = state(spark, raw_dir)
+    return progression(st, st.race_results, "constructor_name")
+
+
 def driver_career_summary(spark, raw_dir: str) -> DataFrame:
     rr = state(spark, raw_dir).race_results.where(F.col("driver_name").isNotNull())
     return rr.groupBy("driver_name").agg(

@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from pitlane.operators.changes import latest_per_key
+from pitlane.sources.raw import RawDrops, raw_schema
 
 # Where each dataset's record list sits inside the MRData envelope.
 RECORD_PATHS = {
@@ -95,13 +97,43 @@ def page_audit(pages: DataFrame) -> DataFrame:
 
 def land_records(records: DataFrame, root: str) -> list[str]:
     """Write each (file_date, dataset)'s records as JSON Lines under
-    ``<root>/<file_date>/<dataset>/``, replacing that folder."""
+    ``<root>/<file_date>/<dataset>/``, which must be new."""
     pairs = records.select("file_date", "dataset").distinct().collect()
     paths = []
     for p in pairs:
         path = f"{root}/{p.file_date}/{p.dataset}"
         records.where(
             (F.col("file_date") == p.file_date) & (F.col("dataset") == p.dataset)
-        ).select("record").write.mode("overwrite").text(path)
+        ).select("record").write.text(path)
         paths.append(path)
     return paths
+
+
+def _as_text(schema: StructType) -> StructType:
+    """The same fields, all of them text."""
+    return StructType([
+        StructField(f.name, _as_text(f.dataType) if isinstance(f.dataType, StructType) else StringType())
+        for f in schema
+    ])
+
+
+class ApiDrops(RawDrops):
+    """Dimension drops as the API delivers them, in the feed's fields and types.
+
+    The API sends every value as text; what does not parse becomes NULL.
+    """
+
+    def __init__(self, records: DataFrame):
+        super().__init__(records.sparkSession, "")
+        self.records = records
+
+    def table(self, dataset: str) -> DataFrame:
+        schema = raw_schema(dataset)
+        rows = self.records.where(F.col("dataset") == dataset).select(
+            "file_date", F.from_json("record", _as_text(schema)).alias("r"))
+        typed = [
+            (F.col(f"r.{f.name}") if isinstance(f.dataType, StructType)
+             else F.col(f"r.{f.name}").try_cast(f.dataType)).alias(f.name)
+            for f in schema
+        ]
+        return rows.select(*typed, "file_date")

@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlane.sources.raw import raw_schema
+from pitlane.sources.raw import DATASETS, RawDrops, conform, raw_schema
 
 FORMATS = {
     "circuits": ("circuits.json", "jsonl"),
@@ -61,20 +61,23 @@ def _json_arrays(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def write_drop(df: DataFrame, root: str, file_date: str, dataset: str) -> str:
-    """Write one drop of one dataset (feed columns, no file_date) in its format."""
+    """Write one drop of one dataset (feed columns, no file_date) in its format.
+
+    A drop that has landed already is an error.
+    """
     path = folder(root, file_date, dataset)
     cols = [f.name for f in raw_schema(dataset)]
     rows = df.select(*cols)
     kind = FORMATS[dataset][1]
     if kind == "jsonl":
-        rows.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+        rows.write.option("ignoreNullFields", "false").json(path)
     elif kind == "csv_header":
-        rows.write.mode("overwrite").options(**CSV_KEEP_SPACES).option("header", True).csv(path)
+        rows.write.options(**CSV_KEEP_SPACES).option("header", True).csv(path)
     elif kind == "csv_parts":
-        rows.write.mode("overwrite").options(**CSV_KEEP_SPACES).csv(path)
+        rows.write.options(**CSV_KEEP_SPACES).csv(path)
     else:
         records = rows.select(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).alias("j"))
-        records.mapInPandas(_json_arrays, "value string").write.mode("overwrite").text(path)
+        records.mapInPandas(_json_arrays, "value string").write.text(path)
     return path
 
 
@@ -103,6 +106,25 @@ def read_dataset(spark: SparkSession, root: str, dataset: str,
     return df.withColumn("file_date", date)
 
 
+class LandedDrops(RawDrops):
+    """The drops that landed under ``root`` as files of the feed's own formats.
+
+    A drop's date is part of its path, so a filter on ``file_date`` leaves
+    out the other drops' files.
+    """
+
+    def table(self, dataset: str) -> DataFrame:
+        return conform(read_dataset(self.spark, self.root, dataset), dataset)
+
+    def drop_dates(self, datasets: tuple[str, ...] = DATASETS) -> list[str]:
+        """Dates of the landed drops, from the list of files alone."""
+        names = [FORMATS[d][0] for d in datasets]
+        files = self.spark.read.format("binaryFile").load(f"{self.root}/*/*").select(
+            F.regexp_extract("path", DATE_IN_PATH, 1).alias("d"), F.split("path", "/").alias("p"))
+        landed = files.where(F.element_at("p", -2).isin(names)).select("d").distinct()
+        return sorted(r.d for r in landed.collect())
+
+
 def land_all(raw_tables: dict[str, DataFrame], root: str) -> list[tuple[str, str]]:
     """Land every drop of every dataset; returns the (file_date, dataset) pairs.
 

@@ -112,20 +112,7 @@ class RawDrops:
         """
         dates = None
         for name in datasets:
-            d = self.spark.read.parquet(self.path(name)).select("file_date")
+            d = self.table(name).select("file_date")
             dates = d if dates is None else dates.unionByName(d)
         rows = dates.distinct().where(F.col("file_date").isNotNull()).collect()
         return sorted(r.file_date for r in rows)
-
-
-def drop_calendar(raw: RawDrops, datasets: tuple[str, ...] = DATASETS) -> DataFrame:
-    """Distinct drop dates as a DataFrame with their 0-based order ``drop_no``."""
-    dates = None
-    for name in datasets:
-        d = raw.table(name).select("file_date")
-        dates = d if dates is None else dates.unionByName(d)
-    from pyspark.sql import Window
-
-    return dates.distinct().where(F.col("file_date").isNotNull()).withColumn(
-        "drop_no", F.row_number().over(Window.orderBy("file_date")) - 1
-    )
