@@ -408,7 +408,31 @@ GROUP BY r.year
 """
 
 # Query name -> reference SQL, for the queries whose full output SQL states.
+# Form before each race, each figure looked up afresh among all earlier races.
+PRERACE_FEATURES_SQL = f"""
+WITH {PROCESSED_RESULTS}, {LAST_RACES},
+calendar AS (
+  SELECT * FROM last_races WHERE race_year IS NOT NULL AND round IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY race_id ORDER BY race_year, round, circuit_id NULLS LAST) = 1),
+cars AS (
+  SELECT r.race_id, driver_id, constructor_id, grid, position, position_order AS finish, race_year, circuit_id,
+         (race_year, round, r.race_id) AS place
+  FROM processed_results r JOIN calendar c ON r.race_id = c.race_id WHERE driver_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY r.race_id, driver_id ORDER BY position_order NULLS LAST, result_id) = 1)
+SELECT race_id, driver_id, constructor_id, grid,
+  (SELECT count(*) FROM cars e WHERE e.driver_id = c.driver_id AND e.place < c.place) AS starts,
+  (SELECT count(*) FROM cars e WHERE e.driver_id = c.driver_id AND e.place < c.place AND e.position = 1) AS wins,
+  avg(finish) OVER (PARTITION BY driver_id ORDER BY place ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) AS recent_finish,
+  (SELECT count(*) FROM cars e WHERE e.driver_id = c.driver_id AND e.place < c.place AND e.circuit_id = c.circuit_id)
+    AS circuit_starts,
+  (SELECT avg(e.finish) FROM cars e WHERE e.constructor_id = c.constructor_id AND e.race_year = c.race_year
+    AND e.place < c.place) AS team_finish,
+  finish
+FROM cars c
+"""
+
 REFERENCE_SQL = {
+    "prerace_features": PRERACE_FEATURES_SQL,
     "rows_per_race": ROWS_PER_RACE_SQL,
     "result_key_multiplicity": RESULT_KEY_MULTIPLICITY_SQL,
     "driver_team_season_rank": DRIVER_TEAM_SEASON_RANK_SQL,

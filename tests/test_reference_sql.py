@@ -2,11 +2,12 @@
 
 import pytest
 
-from pitlane.plans import analytics, audits, dominance, ingest, presentation
+from pitlane.plans import analytics, audits, dominance, features, ingest, presentation
 from pitlane.plans.reference_sql import REFERENCE_SQL, REFERENCE_SQL_WITHOUT_AUDIT
 from tests.util import duck_rows, spark_rows
 
 QUERIES = {
+    "prerace_features": features.prerace_features,
     "rows_per_race": audits.rows_per_race,
     "result_key_multiplicity": audits.result_key_multiplicity,
     "driver_team_season_rank": presentation.driver_team_season_rank,
@@ -87,3 +88,13 @@ def test_odd_rows_give_the_same_keys(spark, data_dir, name):
     df = QUERIES[name](spark, odd).select(*keys)
     sql = {**REFERENCE_SQL, **REFERENCE_SQL_WITHOUT_AUDIT}[name]
     assert spark_rows(df) == duck_rows(sql, odd, keys)
+
+
+def test_features_of_odd_rows_given_the_surviving_results(spark, data_dir, tmp_path):
+    """With the same copies of repeated keys on both sides, every feature agrees."""
+    odd = data_dir.rstrip("/") + "/odd"
+    ingest.ingest_results(spark, odd).write.parquet(f"{tmp_path}/results")
+    df = features.prerace_features(spark, odd)
+    survivors = f"FROM read_parquet('{tmp_path}/results/*.parquet') r"
+    sql = REFERENCE_SQL["prerace_features"].replace("FROM processed_results r", survivors)
+    assert survivors in sql and spark_rows(df) == duck_rows(sql, odd, df.columns)
