@@ -37,9 +37,7 @@ def season_objects(spark, raw_dir: str, managed_year: int = 2020, external_year:
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rr.schema
                     if f.name in RACE_RESULTS_COLUMNS)
     spark.sql(f"CREATE TABLE {external} ({ddl}) USING parquet LOCATION '{root}/external'")
-    # Columns deliberately reversed: the append must still land by name.
-    src = rr.where(F.col("race_year") == external_year)
-    append_by_name(src.select(*reversed(src.columns)), external)
+    append_by_name(rr.where(F.col("race_year") == external_year), external)
 
     session_view = f"race_results_{session_year}_{tag}"
     rr.where(F.col("race_year") == session_year).createOrReplaceTempView(session_view)

@@ -13,6 +13,7 @@ from pitlane.plans import (
     analytics,
     api_feed,
     audits,
+    catalog,
     changes,
     dominance,
     history,
@@ -145,6 +146,11 @@ EXPECTED = {
         ("drivers", SECOND, "7", "feed_only"), ("drivers", SECOND, "9", "feed_only"),
         ("drivers", SECOND, "10", "feed_only"), ("drivers", SECOND, "8", "nationality"),
         ("races", SECOND, "2", "feed_only")}),
+    "lap_stream": (arrivals.lap_times_arrival_stream, ["driver_id", "lap", "milliseconds"], {
+        (7, 1, 100), (7, 2, 100), (8, 1, 110), (8, 3, 100)}),
+    "season_objects": (catalog.season_objects, None, {
+        ("managed", 2020, 4), ("external", 2020, 4), ("session_view", 2018, 0), ("global_view", 2012, 0),
+        ("permanent_view", 2000, 0)}),
     "feed_streams": (arrivals.feed_arrival_streams, None, {
         ("circuits", SECOND, 1), ("races", SECOND, 2), ("constructor", SECOND, 2), ("driver", SECOND, 4),
         ("results", FIRST, 2), ("results", SECOND, 4), ("pit_stops", FIRST, 5), ("lap_times", FIRST, 4),
@@ -200,3 +206,12 @@ def test_a_foreign_database_is_no_store(spark, tmp_path):
     spark.sql(f"CREATE DATABASE {name}_processed LOCATION '{tmp_path}'")
     with pytest.raises(ValueError):
         Layers.named(spark, name)
+
+
+def test_an_append_goes_by_column_name(spark, tmp_path):
+    name = f"appended_{tmp_path.name.replace('-', '_')}"
+    spark.sql(f"CREATE TABLE {name} (a INT, b INT) USING parquet LOCATION '{tmp_path}/t'")
+    catalog.append_by_name(spark.createDataFrame([(2, 1)], "b int, a int"), name)
+    assert [tuple(r) for r in spark.table(name).collect()] == [(1, 2)]
+    spark.sql(f"DROP TABLE {name}")
+    assert spark.read.parquet(f"{tmp_path}/t").count() == 1  # an external table leaves its files
