@@ -176,11 +176,14 @@ def _sorted_runs(buckets: int, length: int):
                 found: dict[tuple[int, bytes, bytes], tuple[list, list]] = {}
                 for key, text, at in zip(keys[lo:hi], texts[lo:hi], places[lo:hi]):
                     for p in at:
-                        pos = p["pos"]
-                        entry = (p["gram"] % buckets, text[pos : pos + length], text[max(0, pos - length + GRAM) : pos])
-                        own = found.setdefault(entry, ([], []))
-                        own[0].append(key)
-                        own[1].append(pos)
+                        last = -1
+                        for pos in p["positions"]:
+                            # Windows that reach an equal anchor further left belong to that one.
+                            before = text[max(last + 1, pos - length + GRAM) : pos]
+                            own = found.setdefault((p["gram"] % buckets, text[pos : pos + length], before), ([], []))
+                            own[0].append(key)
+                            own[1].append(pos)
+                            last = pos
                 order = sorted(found)
                 shared, last = [], (None, b"")
                 for bucket, suffix, _ in order:
@@ -254,16 +257,25 @@ def repeated_spans(docs: DataFrame, text_col: str = "text", length: int = LENGTH
             keys, texts = batch.column(0).to_pylist(), batch.column(1)
             for lo in range(0, len(keys), 256):
                 made = [anchors(t.as_py(), length) for t in texts.slice(lo, 256)]
-                counts = np.array([len(at) for at, _ in made])
+                text_of = np.repeat(np.arange(len(made)), [len(at) for at, _ in made])
+                gram = np.concatenate([h for _, h in made]).view(np.int64) & np.int64(2**63 - 1)
+                order = np.lexsort((gram, text_of))
+                text_of, gram = text_of[order], gram[order]
+                new = np.ones(len(order), bool)
+                new[1:] = (text_of[1:] != text_of[:-1]) | (gram[1:] != gram[:-1])
+                first = np.flatnonzero(new)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(keys[lo : lo + 256], pa.binary()).take(pa.array(np.repeat(np.arange(len(made)), counts))),
-                    pa.array(np.concatenate([at for at, _ in made]).astype(np.int32)),
-                    pa.array(np.concatenate([h for _, h in made]).view(np.int64) & np.int64(2**63 - 1)),
-                ], names=["key", "pos", "gram"])
-
-    found = distinct.mapInArrow(find, "key binary, pos int, gram bigint")
-    twice = found.groupBy("gram").count().where("count > 1").select("gram")
-    places = found.join(twice, "gram").groupBy("key").agg(F.collect_list(F.struct("pos", "gram")).alias("places"))
+                    pa.array(keys[lo : lo + 256], pa.binary()).take(pa.array(text_of[first])),
+                    pa.array(gram[first]),
+                    pa.ListArray.from_arrays(
+                        pa.array(np.append(first, len(order)).astype(np.int32)),
+                        pa.array(np.concatenate([at for at, _ in made])[order].astype(np.int32))),
+                ], names=["key", "gram", "positions"])
+
+    # One row per text and string, however often a text repeats it.
+    found = distinct.mapInArrow(find, "key binary, gram bigint, positions array<int>")
+    twice = found.groupBy("gram").agg(F.sum(F.size("positions")).alias("n")).where("n > 1").select("gram")
+    places = found.join(twice, "gram").groupBy("key").agg(F.collect_list(F.struct("gram", "positions")).alias("places"))
     runs = distinct.join(places, "key").select("key", "body", "places").mapInArrow(_sorted_runs(buckets, length), RUNS)
     spans = runs.groupBy("bucket").applyInArrow(_repeats(length), "key binary, start int, end int")
     copies = keyed.select("key", F.octet_length("body").alias("end")).groupBy("key", "end").count().where("count > 1")

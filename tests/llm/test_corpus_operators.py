@@ -48,6 +48,8 @@ def test_repeated_passages_equal_brute_force(spark):
     texts = [None, "", shared[:399], prose(100) + shared + prose(80), shared + prose(50), "é" + prose(9) + shared[50:] + "ü",
              own + own, own[:399], "ab" * 500, prose(200), prose(200)]
     texts += [texts[-1], prose(10) + texts[-2][3:420], prose(10) + texts[-2][25:800]]
+    # Runs of one short phrase, of several lengths, between other words.
+    texts += [prose(n) + " over and" * (40 + n) + prose(20) for n in (0, 3, 9, 30)] + ["x" * 399, "x" * 400 + prose(5), "y" * 401]
     raw = [(t or "").encode() for t in texts]
     seen = Counter(b[i : i + 400] for b in raw for i in range(len(b) - 399))
     for row in suffix_dedup.without_repeats(frame(spark, texts)).collect():
