@@ -13,10 +13,12 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,6 +75,18 @@ def session_conf(spark: SparkSession, **settings: str):
                 spark.conf.set(k, v)
 
 
+def side_by_side(spark: SparkSession, *writes: Callable[[], object]) -> list:
+    """Run writes of different tables at the same time; gives their results in order.
+
+    Most writes of a small drop are too short to fill a cluster one by one.
+    All of them end before an error of one is raised. The overwrite mode is
+    set around them, since it holds for the whole session.
+    """
+    with session_conf(spark, **DYNAMIC), ThreadPoolExecutor(len(writes)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(w)) for w in writes]
+    return [s.result() for s in started]
+
+
 STORE_COMMENT = "race tables kept by pitlane"
 
 DYNAMIC = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}

@@ -25,7 +25,7 @@ from pitlane.operators.changes import latest_per_key
 from pitlane.sources.raw import RawDrops
 
 # Race ids per fact-table partition: coarse enough to avoid one folder per
-# race, fine enough that a drop rewrites only a few partitions.
+# race, fine enough that races a drop does not touch mostly stay as they are.
 RACE_RANGE_WIDTH = 100
 RACE_RANGE = "race_range"
 

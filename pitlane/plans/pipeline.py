@@ -14,6 +14,8 @@ Tables live in a run's processed and presentation databases
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from pitlane.operators.tables import (
     overwrite_partitions,
     replace_partitions_of,
     replace_table,
+    side_by_side,
     table_exists,
     upsert_table,
 )
@@ -168,12 +171,10 @@ class Pipeline:
             return
         rr = self.spark.table(self.layers.g("race_results"))
         scope = rr.where(in_partitions("race_year", seasons))
-        drivers = presentation.driver_standings_from(scope)
-        teams = presentation.constructor_standings_from(scope)
-        replace_partitions_of(self.spark, drivers, self.layers.g("driver_standings"),
-                              "race_year", seasons)
-        replace_partitions_of(self.spark, teams, self.layers.g("constructor_standings"),
-                              "race_year", seasons)
+        side_by_side(self.spark, *[
+            partial(replace_partitions_of, self.spark, standings, self.layers.g(name), "race_year", seasons)
+            for name, standings in standings_of(scope).items()
+        ])
 
     def ensure_scored_table(self) -> str:
         name = self.layers.g("calculated_race_results")
@@ -229,13 +230,16 @@ class Pipeline:
     # ------------------------------------------------------------------ drop
     def load_drop(self, file_date: str) -> None:
         now = load_time(self.spark)
-        for ds in DIMENSIONS:
-            self.load_dimension(ds, file_date, now)
-        for ds in FACTS:
-            self.load_fact(ds, file_date, now)
-        seasons = self.refresh_race_results(file_date, now)
-        self.refresh_standings(seasons)
-        self.merge_scored(file_date, now)
+        side_by_side(
+            self.spark,
+            *[partial(self.load_dimension, ds, file_date, now) for ds in DIMENSIONS],
+            *[partial(self.load_fact, ds, file_date, now) for ds in FACTS],
+        )
+        side_by_side(
+            self.spark,
+            lambda: self.refresh_standings(self.refresh_race_results(file_date, now)),
+            lambda: self.merge_scored(file_date, now),
+        )
         self._record(file_date, now)
 
     def replay(self, drops: list[str] | None = None) -> DataFrame:
@@ -256,23 +260,23 @@ class Pipeline:
         st = FinalState(self.raw, up_to=up_to, now=now)
         prepared = st.results_prepared.persist()
         try:
-            write_processed(st, self.layers)
-            replace_table(st.race_results, self.layers.g("race_results"), ["race_year"])
-            # Standings derive from the race results just written, not from raw.
-            rr = self.spark.table(self.layers.g("race_results"))
-            replace_table(presentation.driver_standings_from(rr),
-                          self.layers.g("driver_standings"), ["race_year"])
-            replace_table(presentation.constructor_standings_from(rr),
-                          self.layers.g("constructor_standings"), ["race_year"])
             name = self.ensure_scored_table()
-            cols = self.spark.table(name).columns
-            overwrite_partitions(self.spark, st.scored_results.select(*cols), name, "race_year")
+            scored = st.scored_results.select(*self.spark.table(name).columns)
+            side_by_side(
+                self.spark,
+                *processed_writes(st, self.layers),
+                lambda: replace_table(st.race_results, self.layers.g("race_results"), ["race_year"]),
+                lambda: overwrite_partitions(self.spark, scored, name, "race_year"),
+            )
         finally:
             prepared.unpersist()
-        drops = [d for d in self.raw.drop_dates() if d <= up_to]
-        for d in drops:
-            log = self.spark.range(1).select(F.lit(d).alias("file_date"), now.alias("loaded_at"))
-            overwrite_partitions(self.spark, log, self.layers.p("load_log"), "file_date")
+        # Standings derive from the race results just written, not from raw.
+        standings = standings_of(self.spark.table(self.layers.g("race_results")))
+        side_by_side(self.spark, *[
+            partial(replace_table, df, self.layers.g(name), ["race_year"]) for name, df in standings.items()])
+        drops = [(d,) for d in self.raw.drop_dates() if d <= up_to]
+        log = self.spark.createDataFrame(drops, "file_date string").withColumn("loaded_at", now)
+        overwrite_partitions(self.spark, log, self.layers.p("load_log"), "file_date")
 
     def table(self, name: str) -> DataFrame:
         """A stored table in its declared column order (partition columns in place)."""
@@ -281,13 +285,25 @@ class Pipeline:
         return df.select(*order) if order else df.drop(ingest.RACE_RANGE)
 
 
+def standings_of(race_results: DataFrame) -> dict[str, DataFrame]:
+    """Both standings tables of some seasons' race results."""
+    return {
+        "driver_standings": presentation.driver_standings_from(race_results),
+        "constructor_standings": presentation.constructor_standings_from(race_results),
+    }
+
+
+def processed_writes(st: FinalState, layers: Layers) -> list[partial]:
+    """One write for each of the eight processed tables as they stand after a run of drops."""
+    dimensions = [partial(replace_table, getattr(st, ds), layers.p(PROCESSED_TABLES[ds])) for ds in DIMENSIONS]
+    return dimensions + [
+        partial(replace_table, ingest.with_race_range(getattr(st, ds)), layers.p(PROCESSED_TABLES[ds]), [ingest.RACE_RANGE])
+        for ds in FACTS
+    ]
+
+
 def write_processed(st: FinalState, layers: Layers) -> None:
-    """Write the eight processed tables as they stand after a run of drops."""
-    for ds in DIMENSIONS:
-        replace_table(getattr(st, ds), layers.p(PROCESSED_TABLES[ds]))
-    for ds in FACTS:
-        fact = ingest.with_race_range(getattr(st, ds))
-        replace_table(fact, layers.p(PROCESSED_TABLES[ds]), [ingest.RACE_RANGE])
+    side_by_side(st.spark, *processed_writes(st, layers))
 
 
 class LoggedPipeline(Pipeline):
@@ -297,10 +313,18 @@ class LoggedPipeline(Pipeline):
     that stops half-way and starts anew logs what it would have without the stop.
     """
 
+    def __init__(self, spark: SparkSession, raw: RawDrops, layers: Layers):
+        super().__init__(spark, raw, layers)
+        spark.sql(
+            f"""CREATE TABLE IF NOT EXISTS {layers.p("load_changes")} (
+                records BIGINT, inserted BIGINT, updated BIGINT, row_count BIGINT, file_date STRING, table_name STRING)
+                USING parquet PARTITIONED BY (file_date, table_name)"""
+        )
+
     def before_write(self, dataset: str, file_date: str, rows: DataFrame, keys: list[str]) -> None:
         log, table = self.layers.p("load_changes"), PROCESSED_TABLES[dataset]
         entry = (F.col("file_date") == file_date) & (F.col("table_name") == table)
-        if table_exists(self.spark, log) and not self.spark.table(log).where(entry).isEmpty():
+        if not self.spark.table(log).where(entry).isEmpty():
             return
         records = self.raw.drop(dataset, file_date).count()
         if not records:
