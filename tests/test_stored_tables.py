@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitlane.functions.columns import race_timestamp
-from pitlane.operators.tables import Layers, upsert_table
+from pitlane.operators.tables import Layers, replace_table, side_by_side, upsert_table
 from pitlane.plans import analytics, audits
 from pitlane.plans.pipeline import Pipeline
 from pitlane.sources.raw import DATASETS, RawDrops, raw_schema
@@ -44,6 +44,18 @@ def test_upsert_keeps_stored_rows_without_a_season(spark, layers):
     assert {tuple(r) for r in spark.table(name).collect()} == {(1, 11, None), (2, 20, None)}
 
 
+def test_writes_side_by_side_all_end_before_an_error_is_raised(spark, layers):
+    mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+
+    def fail():
+        raise ValueError("made up")
+
+    with pytest.raises(ValueError):
+        side_by_side(spark, fail, *[lambda n=n: replace_table(spark.range(n), layers.p(f"t{n}")) for n in (1, 2, 3)])
+    assert [spark.table(layers.p(f"t{n}")).count() for n in (1, 2, 3)] == [1, 2, 3]
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == mode
+
+
 def test_loading_a_drop_again_replaces_its_audit(spark, small, layers):
     pipe = Pipeline(spark, RawDrops(spark, small), layers)
     first = pipe.raw.drop_dates()[0]
