@@ -34,8 +34,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     key = F.coalesce("doc_id", F.lit(-(2**63)))
     groups = simhash.near_duplicates(docs, shingle=3, max_bits=2)
-    chosen = groups.withColumn("__key", key).groupBy("component_id").agg(
-        F.min(F.struct("__key", "fingerprint")).alias("first")).select("first.*").distinct()
+    chosen = groups.withColumn("__key", key).groupBy("component").agg(
+        F.min(F.struct("__key", "fingerprint")).alias("first")).select("first.*")
     marked = simhash.fingerprints(docs.withColumn("__text", F.col("text")), 3, "__text").withColumn("__key", key)
     one = marked.join(chosen, ["__key", "fingerprint"]).dropDuplicates(["__key", "fingerprint"])
     return one.select(*docs.columns)

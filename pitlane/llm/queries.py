@@ -26,7 +26,7 @@ def _tokenizer(name: str) -> str:
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document by 3-word SimHash within 2 bits."""
     found = simhash.near_duplicates(_documents(spark, folder), shingle=3, max_bits=2)
-    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))).drop("component")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

@@ -71,10 +71,12 @@ def links(prints: DataFrame, max_bits: int) -> DataFrame:
 def near_duplicates(
     docs: DataFrame, shingle: int = 3, max_bits: int = 2, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """(id, fingerprint, component_id) for every row of ``docs``.
+    """(id, fingerprint, component, component_id) for every row of ``docs``.
 
-    ``component_id`` is the smallest id among all rows whose fingerprints are
-    connected by steps of at most ``max_bits`` bits. Rows without words share
+    Rows whose fingerprints are connected by steps of at most ``max_bits``
+    bits share a ``component``: the smallest fingerprint among them.
+    ``component_id`` is their smallest id; where ids are null or repeat,
+    several components can have the same one. Rows without words share
     fingerprint 0 and are linked like any other. A null id stays null and is
     a component's id only if the component has no other. Repeated rows stay.
     An empty table gives an empty result; columns other than id and text are
@@ -87,7 +89,7 @@ def near_duplicates(
         joined.withColumnRenamed("node", "fingerprint"), "fingerprint", "left"
     ).withColumn("component", F.coalesce("component", "fingerprint"))
     smallest = known.groupBy("component").agg(F.min("least").alias("component_id"))
-    of_print = known.join(smallest, "component").select("fingerprint", "component_id")
+    of_print = known.join(smallest, "component").select("fingerprint", "component", "component_id")
     return prints.join(of_print, "fingerprint").select(
-        F.col("doc_id").alias(id_col), "fingerprint", "component_id"
+        F.col("doc_id").alias(id_col), "fingerprint", "component", "component_id"
     )

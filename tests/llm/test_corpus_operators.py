@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from pitlane.llm import quality, simhash, suffix_dedup, toxicity
 
 RNG = np.random.default_rng(5)
@@ -35,6 +36,13 @@ def test_near_duplicates_equal_brute_force(spark):
     assert len(set(group)) > 4 and simhash.near_duplicates(frame(spark, texts).limit(0)).count() == 0
 
 
+def test_one_document_of_each_group_stays_without_unique_ids(spark):
+    a, b, c, d = (prose(200) for _ in range(4))
+    docs = spark.createDataFrame([(None, a), (None, b), (None, b), (1, c), (1, d), (2, d)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(0, a), (0, b), (1, c), (1, d)])
+
+
 def test_a_chain_of_links_is_one_component(spark):
     from pitlane.llm.components import components
 
