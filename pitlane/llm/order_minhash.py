@@ -34,8 +34,10 @@ def with_fingerprint(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
     A k-mer is three consecutive words (a run of over 16 characters counts as
     several words). Its second, third, ... occurrence in a text counts as a
     k-mer of its own. The hash space is cut into 64 parts; a part's signature
-    hashes its two minimal k-mers in text order, as four hex digits. Parts
-    without k-mers are 0000, so a null or empty text is all zeros. Equal
+    hashes its two minimal k-mers in text order, as four hex digits. A part's
+    only k-mer is paired with the next one in hash order (the last with the
+    first), so that short texts keep their order too. Parts without k-mers
+    are 0000, so a null or empty text is all zeros. Equal
     texts have equal fingerprints.
     """
     keep = df.columns
@@ -67,12 +69,9 @@ def with_fingerprint(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
         (i == 0) | (_part(x) != _part(F.get(b, i - 1))), i)), lambda i: i.isNotNull()))
 
     def signature(i: Column) -> Column:
-        x, y = F.get(b, i), F.get(b, i + 1)
-        pair = y.isNotNull() & (_part(x) == _part(y))
+        x, y = F.get(b, i), F.coalesce(F.get(b, i + 1), F.get(b, F.lit(0)))
         x_first = x.bitwiseAND(F.lit(POSITION)) < y.bitwiseAND(F.lit(POSITION))
-        mixed = (F.when(~pair, F.xxhash64(_kmer(x)))
-                 .when(x_first, F.xxhash64(_kmer(x), _kmer(y)))
-                 .otherwise(F.xxhash64(_kmer(y), _kmer(x))))
+        mixed = F.when(x_first, F.xxhash64(_kmer(x), _kmer(y))).otherwise(F.xxhash64(_kmer(y), _kmer(x)))
         return F.lpad(F.lower(F.hex(F.pmod(mixed, F.lit(65535)) + 1)), 4, "0")
 
     def spread(filled: Column) -> Column:

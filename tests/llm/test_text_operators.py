@@ -138,3 +138,9 @@ def test_fingerprints_follow_edits_and_order(spark):
     assert got["same"] == got["empty"] == 1 and got["other"] < 0.05 and got["half"] == 0
     assert 0.5 < got["edited"] < 1 and got["moved"] < got["edited"]
     assert "Python" not in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_short_texts_keep_their_order(spark):
+    rows = [(" ".join(w), " ".join(w[25:] + w[:25])) for k in range(40) for w in [[f"w{k}x{i}" for i in range(50)]]]
+    df = with_fingerprint(with_fingerprint(spark.createDataFrame(rows, "a string, b string"), "a", "fa"), "b", "fb")
+    assert 0.2 < np.mean([r.near for r in df.select(likeness("fa", "fb").alias("near")).collect()]) < 0.5
