@@ -14,6 +14,9 @@ PARTS = 64
 POSITION_BITS = 26
 POSITION = (1 << POSITION_BITS) - 1
 EMPTY = "0000"
+UNSPACED = "".join(rf"\p{{Is{s}}}" for s in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
+#: Printable ASCII comes first because it is the quickest to tell.
+WORD = rf"[!-~[^\s{UNSPACED}]]{{1,16}}|[{UNSPACED}]"
 
 
 def _kmer(x: Column) -> Column:
@@ -31,8 +34,9 @@ def _packed(kmer_hash: Column, position: Column) -> Column:
 def with_fingerprint(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
     """Add ``out_col``: the Order MinHash fingerprint of ``text_col``.
 
-    A k-mer is three consecutive words (a run of over 16 characters counts as
-    several words). Its second, third, ... occurrence in a text counts as a
+    A k-mer is three consecutive words. A run of over 16 characters counts as
+    several words, and each character of a script written without spaces as
+    one, so an edit there changes only the k-mers around it. A k-mer's second, third, ... occurrence in a text counts as a
     k-mer of its own. The hash space is cut into 64 parts; a part's signature
     hashes its two minimal k-mers in text order, as four hex digits. A part's
     only k-mer is paired with the next one in hash order (the last with the
@@ -42,7 +46,7 @@ def with_fingerprint(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
     """
     keep = df.columns
     a, b, c = (f"__{out_col}_{x}" for x in "abc")
-    words = F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit(r"\S{1,16}"), F.lit(0))
+    words = F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit(WORD), F.lit(0))
     df = df.withColumn(a, F.transform(words, lambda w: F.xxhash64(w)))
     kmers = F.transform(a, lambda h, i: _packed(F.xxhash64(h, F.get(a, i + 1), F.get(a, i + 2)), i))
     df = df.withColumn(b, F.sort_array(kmers)).drop(a)

@@ -144,3 +144,12 @@ def test_short_texts_keep_their_order(spark):
     rows = [(" ".join(w), " ".join(w[25:] + w[:25])) for k in range(40) for w in [[f"w{k}x{i}" for i in range(50)]]]
     df = with_fingerprint(with_fingerprint(spark.createDataFrame(rows, "a string, b string"), "a", "fa"), "b", "fb")
     assert 0.2 < np.mean([r.near for r in df.select(likeness("fa", "fb").alias("near")).collect()]) < 0.5
+
+
+def test_an_inserted_character_changes_little_without_spaces(spark):
+    # Made-up runs of characters in scripts written without spaces.
+    rng = np.random.default_rng(4)
+    runs = ["".join(map(chr, rng.integers(lo, hi, 600))) for lo, hi in ((0x4E00, 0x9FA5), (0x3041, 0x3096), (0x30A1, 0x30FA), (0x0E01, 0x0E2E))]
+    rows = [(t, t[:9] + t[0] + t[9:]) for t in runs]
+    df = with_fingerprint(with_fingerprint(spark.createDataFrame(rows, "a string, b string"), "a", "fa"), "b", "fb")
+    assert min(r.near for r in df.select(likeness("fa", "fb").alias("near")).collect()) > 0.8
