@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitlane.llm.batches import bounded_sample, map_texts
+from pitlane.llm.batches import map_texts, written
 
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -22,7 +24,7 @@ KINDS = ("assign", "access", "hex", "model")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=@-]{12,}")
 DIGIT = re.compile(r"[0-9]")
 BEFORE, WIDTH = 24, 64
-SAMPLE_DOCS, SAMPLE_CANDIDATES = 20_000, 8_000
+SAMPLE_WINDOWS = 4_000
 RECALL, SURE = 0.99, 0.9
 MASK = "[SECRET]"
 
@@ -147,35 +149,53 @@ def fit_network(windows: list[str], y: np.ndarray, recall: float = RECALL) -> Ne
     return network
 
 
-def train(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_candidates: int = SAMPLE_CANDIDATES) -> Network | None:
-    """Fit the network on candidates of a bounded sample of documents.
+def labelled_windows(text: str) -> Iterator[tuple[str, bool]]:
+    """Windows of a text's candidates, and whether a fixed pattern found a secret there.
 
-    A candidate counts as a secret if a fixed pattern found it. The word in
-    the middle of each text joins the others as an ordinary string.
+    The word in the middle of the text joins the others as an ordinary string.
     """
+    known = pattern_findings(text)
+    for a, b in candidates(text):
+        yield window(text, a), any(s < b and a < e for s, e, _ in known)
+    middle = text.rfind(" ", 0, len(text) // 2) + 1
+    if not any(s < middle + WIDTH and middle < e for s, e, _ in known):
+        yield window(text, middle), False
 
-    def label(texts: list[str]) -> dict:
-        out = []
-        for text in texts:
-            known = pattern_findings(text)
-            rows = [{"w": window(text, a), "y": any(s < b and a < e for s, e, _ in known)} for a, b in candidates(text)]
-            middle = text.rfind(" ", 0, len(text) // 2) + 1
-            if not any(s < middle + WIDTH and middle < e for s, e, _ in known):
-                rows.append({"w": window(text, middle), "y": False})
-            out.append(rows)
-        return {"found": pa.array(out, pa.list_(pa.struct([("w", pa.string()), ("y", pa.bool_())])))}
-
-    labelled = map_texts(bounded_sample(docs.select("doc_id", "text"), sample_docs), "text",
-                         "found array<struct<w:string,y:boolean>>", label)
-    rows = labelled.select(F.inline("found")).distinct().orderBy(~F.col("y"), F.xxhash64("w"), "w").limit(
-        sample_candidates).collect()
-    rows.sort(key=lambda r: hash_order(r.w))
-    return fit_network([r.w for r in rows], np.array([r.y for r in rows], bool))
 
+def train(docs: DataFrame, sample: int = SAMPLE_WINDOWS) -> Network | None:
+    """Fit the network on what the fixed patterns find in all documents.
+
+    Of the different windows with a secret and of those without, the
+    ``sample`` with the smallest hashes are taken, so neither kind can crowd
+    out the other. Each task passes on no more than that of either kind.
+    """
 
-def hash_order(window: str) -> int:
-    """A fixed shuffle, so that held-out rows are of all kinds."""
-    return int.from_bytes(window.encode()[::-1], "little") * 0x9E3779B97F4A7C15 % (1 << 61)
+    def smallest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept: dict[bool, dict[str, int]] = {True: {}, False: {}}
+        limit = {True: 1 << 64, False: 1 << 64}
+
+        def trim(y: bool) -> None:
+            kept[y] = dict(sorted(kept[y].items(), key=lambda item: (item[1], item[0]))[:sample])
+            if len(kept[y]) == sample:
+                limit[y] = max(kept[y].values())
+
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                for w, y in labelled_windows(text or ""):
+                    if (order := xxhash.xxh64_intdigest(w)) <= limit[y]:
+                        kept[y][w] = order
+                        if len(kept[y]) >= 2 * sample:
+                            trim(y)
+        for y in kept:
+            trim(y)
+            yield pa.RecordBatch.from_pydict({
+                "w": pa.array(list(kept[y]), pa.string()), "y": pa.array([y] * len(kept[y]), pa.bool_()),
+                "h": pa.array([h - (1 << 63) for h in kept[y].values()], pa.int64())})
+
+    found = written(docs.select("text").mapInArrow(smallest, "w string, y boolean, h bigint"), "windows").distinct()
+    rows = [r for y in (True, False) for r in found.where(F.col("y") == y).orderBy("h", "w").limit(sample).collect()]
+    rows.sort(key=lambda r: (r.h, r.w))
+    return fit_network([r.w for r in rows], np.array([r.y for r in rows], bool))
 
 
 def find_all(texts: list[str], network: Network | None) -> list[list[tuple[int, int, str]]]:

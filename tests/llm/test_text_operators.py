@@ -129,6 +129,15 @@ def test_secret_network_adds_to_the_patterns():
     assert secret_scan.fit_network(windows[:5], labels[:5]) is None
 
 
+def test_many_secrets_leave_room_for_other_strings(spark):
+    # Made-up hashes, as in a long lock file, beside a few plain notes.
+    rng = np.random.default_rng(6)
+    hashes = [" ".join("".join(rng.choice(list("0123456789abcdef"), 32)) for _ in range(100)) for _ in range(100)]
+    texts = hashes + [f"note {i} was seen on 2021-03-{i:02d}T10 ok" for i in range(10, 30)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert secret_scan.train(table) is not None
+
+
 def test_fingerprints_follow_edits_and_order(spark):
     words = [f"w{i}" for i in range(600)]
     texts = {"same": words, "edited": words[:540] + ["new"] * 60, "moved": words[300:] + words[:300], "other": [f"v{i}" for i in range(600)]}
