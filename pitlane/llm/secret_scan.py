@@ -23,7 +23,8 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "model")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=@-]{12,}")
 DIGIT = re.compile(r"[0-9]")
-BEFORE, WIDTH = 24, 64
+BLANKS = re.compile(r" +")
+BEFORE, WIDTH, STEP, AFTER = 24, 64, 20, 16
 SAMPLE_WINDOWS = 4_000
 RECALL, SURE = 0.99, 0.9
 MASK = "[SECRET]"
@@ -51,10 +52,25 @@ def candidates(text: str) -> list[tuple[int, int]]:
 
 
 def window(text: str, start: int) -> str:
-    """A candidate's first characters with what stands before it."""
+    """The text around a place: 24 characters before it and 40 from it on."""
     return text[max(0, start - BEFORE) : start].rjust(BEFORE) + text[start : start + WIDTH - BEFORE].ljust(WIDTH - BEFORE)
 
 
+def places_along(start: int, end: int) -> range:
+    """Places whose overlapping windows show a whole candidate and at least 16 characters after it."""
+    return range(start, max(start, end + AFTER - (WIDTH - BEFORE)) + STEP, STEP)
+
+
+def without(text: str, findings: list[tuple[int, int, str]]) -> str:
+    """The text with findings blanked out, all places kept."""
+    out, at = [], 0
+    for start, end, _ in findings:
+        if end > at:
+            out += [text[at:start], " " * (end - max(at, start))]
+            at = end
+    return "".join([*out, text[at:]])
+
+
 def codes(windows: list[str]) -> np.ndarray:
     """Character numbers: printable ASCII apart, all others together."""
     points = np.frombuffer("".join(windows).encode("utf-32-le"), np.uint32).reshape(-1, WIDTH)
@@ -150,16 +166,25 @@ def fit_network(windows: list[str], y: np.ndarray, recall: float = RECALL) -> Ne
 
 
 def labelled_windows(text: str) -> Iterator[tuple[str, bool]]:
-    """Windows of a text's candidates, and whether a fixed pattern found a secret there.
+    """Windows along a text's candidates, and whether they show a secret that a fixed pattern found.
 
-    The word in the middle of the text joins the others as an ordinary string.
+    Windows with only a small piece of a secret teach nothing and are left
+    out, as is the rest of a candidate that holds one. The word in the middle
+    of the text joins the others as an ordinary string.
     """
-    known = pattern_findings(text)
+    rest = without(text, pattern_findings(text))
     for a, b in candidates(text):
-        yield window(text, a), any(s < b and a < e for s, e, _ in known)
+        places = places_along(a, b)
+        secrets = [m.span() for m in BLANKS.finditer(rest, a, b)]
+        if not secrets:
+            yield from ((window(rest, at), False) for at in places)
+        for s, e in secrets:
+            for at in places[max(0, s - a - WIDTH) // STEP : (e - a + BEFORE) // STEP + 1]:
+                if min(e, at + WIDTH - BEFORE) - max(s, at - BEFORE) >= min(e - s, WIDTH - STEP):
+                    yield window(text, at), True
     middle = text.rfind(" ", 0, len(text) // 2) + 1
-    if not any(s < middle + WIDTH and middle < e for s, e, _ in known):
-        yield window(text, middle), False
+    if rest[middle : middle + WIDTH] == text[middle : middle + WIDTH]:
+        yield window(rest, middle), False
 
 
 def train(docs: DataFrame, sample: int = SAMPLE_WINDOWS) -> Network | None:
@@ -199,18 +224,24 @@ def train(docs: DataFrame, sample: int = SAMPLE_WINDOWS) -> Network | None:
 
 
 def find_all(texts: list[str], network: Network | None) -> list[list[tuple[int, int, str]]]:
-    """Findings of the patterns, and candidates beside them that the network takes for secrets."""
+    """Findings of the patterns, and candidates beside them that the network takes for secrets.
+
+    What a pattern found reads as blanks to the network, so the parts of a
+    string around it are candidates of their own. The highest score along a
+    candidate counts.
+    """
     found = [pattern_findings(t) for t in texts]
     if network is None:
         return found
-    open_spans = [
-        (i, a, b) for i, t in enumerate(texts) for a, b in candidates(t)
-        if not any(s < b and a < e for s, e, _ in found[i])
-    ]
-    scores = network.scores([window(texts[i], a) for i, a, _ in open_spans])
-    for (i, a, b), score in zip(open_spans, scores):
-        if score >= network.threshold:
+    rests = [without(t, f) for t, f in zip(texts, found)]
+    open_spans = [(i, a, b) for i, t in enumerate(rests) for a, b in candidates(t)]
+    along = [[window(rests[i], at) for at in places_along(a, b)] for i, a, b in open_spans]
+    scores = network.scores([w for windows in along for w in windows])
+    at = 0
+    for (i, a, b), windows in zip(open_spans, along):
+        if scores[at : at + len(windows)].max() >= network.threshold:
             found[i].append((a, b, "model"))
+        at += len(windows)
     return [_in_order(f) for f in found]
 
 

@@ -129,6 +129,23 @@ def test_secret_network_adds_to_the_patterns():
     assert secret_scan.fit_network(windows[:5], labels[:5]) is None
 
 
+def test_secrets_deep_in_a_string_or_beside_a_known_one_are_found():
+    # Made-up keys and addresses.
+    rng = np.random.default_rng(8)
+    key = lambda n: "".join(rng.choice(list("ABCDEFGHKLMNPQRSTUVWXYZabcdefghkmnpqrstuvwxyz23456789"), n))
+    words = lambda n: "/".join(rng.choice(["services", "archive", "notes", "pages", "img2", "2021"], n))
+    rows = {}
+    for _ in range(400):
+        rows |= dict(secret_scan.labelled_windows(f"we set token={key(30)} there and saw //example.org/1/{words(12)} too"))
+    windows = sorted(rows, key=lambda w: w[::-1])
+    network = secret_scan.fit_network(windows, np.array([rows[w] for w in windows]))
+    address, access = f"//hooks.example.org/services/T00000000/B00000000/{key(30)}", "AKIA" + "Q7" * 8
+    texts = [f"post to {address} now", f"both {access}/{key(40)} here", f"read //example.org/2/{words(14)} now", f"at {access}/{words(5)}/1 here"]
+    assert [secret_scan.mask(t, f) for t, f in zip(texts[:2], secret_scan.find_all(texts, network))] == [
+        "post to [SECRET] now", "both [SECRET][SECRET] here"]
+    assert [[k for *_, k in f] for f in secret_scan.find_all(texts[2:], network)] == [[], ["access"]]
+
+
 def test_many_secrets_leave_room_for_other_strings(spark):
     # Made-up hashes, as in a long lock file, beside a few plain notes.
     rng = np.random.default_rng(6)
