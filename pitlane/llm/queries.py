@@ -11,8 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlane.llm import bpe, packing, quality, repetition, secret_scan, simhash, suffix_dedup, toxicity
+from pitlane.llm import bpe, filter_audit, packing, quality, repetition, secret_scan, simhash, suffix_dedup, toxicity, warc
 from pitlane.llm.batches import written
+from pitlane.operators.tables import new_run_dir
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,3 +88,39 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", count("assign"), count("access"), count("hex"),
         F.sha2(listed(base), 256).alias("base_sha256"), listed("findings").alias("spans"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """How five filters on documents overlap, per language and in every order.
+
+    A: under 100 words. B: under 80 % of the words distinct. C: over 10 % of
+    the characters capitals. D: any of #$%&*|. E: the text of an earlier
+    document. Labels tell what good and toxic documents each filter removes.
+    """
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select(
+        "doc_id", "text", F.coalesce("lang", F.lit("")).alias("part"),
+        F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest"))
+    measured = filter_audit.text_measures(docs)
+    labels = spark.read.parquet(f"{folder}/labels.parquet").groupBy("doc_id").agg(
+        F.bool_or(F.col("quality") == 1).alias("good"), F.bool_or(F.col("toxic") == 1).alias("toxic"))
+    checked = measured.join(labels, "doc_id", "left").select(
+        "doc_id", "digest", "part",
+        F.coalesce("good", F.lit(False)).alias("good"), F.coalesce("toxic", F.lit(False)).alias("toxic"),
+        (F.col("n_words") < 100).alias("A"),
+        (100 * F.col("n_distinct_words") < 80 * F.col("n_words")).alias("B"),
+        (100 * F.col("n_capitals") > 10 * F.col("n_code_points")).alias("C"),
+        (F.col("n_symbols") > 0).alias("D"))
+    counts = filter_audit.failure_counts(checked, list("ABCD"), ["part", "good", "toxic"], "E", "digest", "doc_id")
+    audit = filter_audit.interactions(counts, list("ABCDE"), "part", ["good", "toxic"])
+    return audit.withColumnRenamed("order", "filter_order")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages as WARC, read the archives back and list their captures."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    path = new_run_dir(spark, "archives")
+    warc.write_archives(pages, path)
+    kind = pages.schema["page_id"].dataType
+    return warc.capture_index(warc.read_captures(spark, path)).select(
+        F.col("record_id").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast(kind).alias("refers_to"), "url_key", "part", "place")
