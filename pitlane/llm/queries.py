@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlane.llm import bpe, filter_audit, packing, quality, repetition, secret_scan, simhash, suffix_dedup, toxicity, warc
+from pitlane.llm import bpe, filter_audit, packing, quality, ranked_search, repetition, secret_scan, simhash, suffix_dedup, toxicity, warc
 from pitlane.llm.batches import written
 from pitlane.operators.tables import new_run_dir
 
@@ -124,3 +124,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return warc.capture_index(warc.read_captures(spark, path)).select(
         F.col("record_id").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast(kind).alias("refers_to"), "url_key", "part", "place")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.search(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
