@@ -1,11 +1,12 @@
-"""Table storage: databases, full replaces and partition-scoped upserts.
+"""Table storage: databases, full replaces and partition-scoped writes.
 
 Tables are Parquet, registered in the session catalog inside databases whose
 ``LOCATION`` lies under a run folder in the shared checkpoint directory.
 Writes replace only the partitions a batch touches (dynamic partition
 overwrite); untouched partitions keep their files. Spark cannot overwrite a
-table it is reading, so merged partitions are first cut from their lineage
-with a reliable ``checkpoint()``. One writer per table is assumed.
+table it is reading, so rewritten partitions are first cut from their lineage
+with a reliable ``checkpoint()``. One writer per table is assumed. Keyed
+upserts are in :mod:`pitlane.operators.loads`.
 """
 
 from __future__ import annotations
@@ -22,8 +23,6 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlane.operators.changes import upsert
-
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
@@ -160,13 +159,13 @@ def register_files(spark: SparkSession, name: str, folder: str) -> None:
 
 
 def clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Gather each partition value's rows into one task before a partitioned write.
+    """Gather the rows of a partition value before a partitioned write.
 
     Without this every task writes a file into every partition folder it
-    holds rows for. Partition values here hold a bounded slice (one season,
-    or a fixed range of race ids), so one writer per value stays small.
+    holds rows for. A value with very many rows is split over several tasks,
+    and small ones share a task.
     """
-    return df.repartition(*[F.col(c) for c in partition_by]) if partition_by else df
+    return df.hint("rebalance", *partition_by) if partition_by else df
 
 
 def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
@@ -204,65 +203,31 @@ def overwrite_partitions(
         clustered(_in_order(df, cols), partition_by).write.mode("overwrite").insertInto(name)
 
 
-def _values(df: DataFrame, column: str) -> list:
-    """Distinct partition values of a batch.
+def rows_in(table: DataFrame, touched: DataFrame, column: str) -> DataFrame:
+    """Rows of ``table`` whose partition value is in ``touched``, NULL included.
 
-    Bounded by the table's partition count (a catalog quantity), not by rows.
+    The values stay a DataFrame: Spark prunes the table's partitions by them
+    while the query runs.
     """
-    return [r[0] for r in df.select(column).distinct().collect()]
-
-
-def upsert_table(
-    spark: SparkSession,
-    source: DataFrame,
-    name: str,
-    keys: Sequence[str],
-    partition_by: str,
-    key_fixes_partition: bool = True,
-) -> list:
-    """Keyed upsert into a partitioned table, rewriting touched partitions only.
-
-    An empty batch changes nothing. Creates the table from ``source`` on
-    first use. Otherwise the target is
-    read only in the partitions the batch touches (static partition pruning
-    on a literal list), merged with :func:`upsert`, checkpointed, and those
-    partitions are overwritten. When the partition value is not a function
-    of the key (``key_fixes_partition=False``), partitions holding a stored
-    row for an incoming key are touched too, so a key that moves partition
-    leaves no stale copy. Returns the touched partition values.
+    rows = table.join(touched.where(F.col(column).isNotNull()), column, "left_semi").select(*table.columns)
+    if touched.where(F.col(column).isNull()).isEmpty():
+        return rows
+    return rows.unionByName(table.where(F.col(column).isNull()))
+
+
+def replace_partitions_of(spark: SparkSession, df: DataFrame, name: str, partition_by: str, touched: DataFrame) -> None:
+    """Overwrite the ``touched`` partitions with ``df`` and drop those left empty.
+
+    Only the values of emptied partitions reach the driver.
     """
-    touched = set(_values(source, partition_by))
-    if not touched:
-        return []
-    if not table_exists(spark, name):
-        replace_table(source, name, [partition_by])
-        return sorted(touched, key=lambda v: (v is None, v))
-    target = spark.table(name)
-    if not key_fixes_partition:
-        holders = target.join(source.select(*keys), list(keys), "left_semi")
-        touched |= set(_values(holders, partition_by))
-    if not touched:
-        return []
-    scope = target.where(in_partitions(partition_by, touched))
-    merged = upsert(scope, source.select(*target.columns), keys).checkpoint(eager=True)
-    overwrite_partitions(spark, merged, name, partition_by)
-    return sorted(touched, key=lambda v: (v is None, v))
-
-
-def replace_partitions_of(
-    spark: SparkSession, df: DataFrame, name: str, partition_by: str, values: Sequence
-) -> None:
-    """Overwrite the listed partitions with ``df`` and drop any left empty."""
     if not table_exists(spark, name):
         replace_table(df, name, [partition_by])
         return
+    emptied = touched.join(df.select(partition_by).distinct(), partition_by, "left_anti").where(
+        F.col(partition_by).isNotNull()).collect()
     overwrite_partitions(spark, df, name, partition_by)
-    present = set(_values(df, partition_by))
-    for v in values:
-        if v not in present and v is not None:
-            spark.sql(
-                f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({partition_by} = {_sql_lit(v)})"
-            )
+    for (value,) in emptied:
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({partition_by} = {_sql_lit(value)})")
 
 
 def _sql_lit(v) -> str:

@@ -12,6 +12,7 @@ from pitlane.operators.tables import (
     overwrite_partitions,
     replace_partitions_of,
     replace_table,
+    rows_in,
 )
 from pitlane.plans import ingest
 from pitlane.plans.state import state
@@ -19,32 +20,25 @@ from pitlane.plans.state import state
 RESULTS_OUT = [c for c in ingest.RESULTS_COLUMNS if c != "ingestion_date"]
 
 
+def _touched(table: DataFrame, predicate: Column, partition_by: str) -> DataFrame:
+    return table.where(F.coalesce(predicate, F.lit(False))).select(partition_by).distinct()
+
+
 def update_table(spark: SparkSession, name: str, predicate: Column,
-                 assignments: dict[str, Column], partition_by: str) -> list:
+                 assignments: dict[str, Column], partition_by: str) -> None:
     """Apply a conditional update, rewriting only partitions with a matching row."""
     table = spark.table(name)
-    hit = table.where(F.coalesce(predicate, F.lit(False)))
-    parts = [r[0] for r in hit.select(partition_by).distinct().collect()]
-    if not parts:
-        return []
-    scope = table.where(F.col(partition_by).isin(parts))
+    scope = rows_in(table, _touched(table, predicate, partition_by), partition_by)
     changed = update_where(scope, predicate, assignments).checkpoint(eager=True)
     overwrite_partitions(spark, changed, name, partition_by)
-    return parts
 
 
-def delete_from_table(spark: SparkSession, name: str, predicate: Column,
-                      partition_by: str) -> list:
+def delete_from_table(spark: SparkSession, name: str, predicate: Column, partition_by: str) -> None:
     """Delete matching rows; touched partitions are rewritten, emptied ones dropped."""
     table = spark.table(name)
-    hit = table.where(F.coalesce(predicate, F.lit(False)))
-    parts = [r[0] for r in hit.select(partition_by).distinct().collect()]
-    if not parts:
-        return []
-    scope = table.where(F.col(partition_by).isin(parts))
-    kept = delete_where(scope, predicate).checkpoint(eager=True)
-    replace_partitions_of(spark, kept, name, partition_by, parts)
-    return parts
+    touched = _touched(table, predicate, partition_by).checkpoint(eager=True)
+    kept = delete_where(rows_in(table, touched, partition_by), predicate).checkpoint(eager=True)
+    replace_partitions_of(spark, kept, name, partition_by, touched)
 
 
 def _stored_results(spark, raw_dir: str) -> tuple[Layers, str]:

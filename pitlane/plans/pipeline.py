@@ -1,12 +1,14 @@
 """The stored, incremental pipeline: apply one drop at a time.
 
-``load_drop`` replaces the four dimension tables with the drop's snapshot,
-upserts the four fact tables (rewriting only the partitions the drop
-touches), upserts the drop's race results, recomputes both standings for
-the seasons it touched only, and merges the drop's top-ten finishes into the
-scored table. Each applied drop is recorded in ``load_log``, and the table
-sizes after it in ``load_audit``; a replay resumes after the last logged
-drop.
+Every table keeps the rows of each drop apart (:mod:`pitlane.operators.loads`)
+and is read through a view: dimensions show the last drop's snapshot, facts
+and race results the last row per key, and scored results what merging drop
+after drop gives. So loading a drop writes about the rows it delivers, and a
+faulty drop can be withdrawn. Standings are recomputed for the seasons a drop
+touches and stored by season.
+
+Each applied drop is recorded in ``load_log``, and the table sizes after it
+in ``load_audit``; a replay resumes after the last logged drop.
 
 Tables live in a run's processed and presentation databases
 (:class:`pitlane.operators.tables.Layers`).
@@ -19,16 +21,17 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlane.operators.changes import latest_per_key, merge_columns
+from pitlane.operators.changes import latest_per_key
+from pitlane.operators.loads import LOAD, LoadedTable, latest_rows, latest_snapshot
 from pitlane.operators.tables import (
     Layers,
     in_partitions,
     overwrite_partitions,
     replace_partitions_of,
     replace_table,
+    rows_in,
     side_by_side,
     table_exists,
-    upsert_table,
 )
 from pitlane.plans import ingest, presentation
 from pitlane.plans.sources_jobs import land_drops
@@ -66,6 +69,17 @@ TABLE_COLUMNS = {
     "calculated_race_results": presentation.SCORED_COLUMNS,
 }
 
+#: How each table is read from its loads. Standings are stored by season instead.
+READINGS = {
+    **{PROCESSED_TABLES[ds]: latest_snapshot for ds in DIMENSIONS},
+    **{PROCESSED_TABLES[ds]: latest_rows(ingest.FACT_SPECS[ds][1]) for ds in FACTS},
+    "race_results": latest_rows(presentation.RACE_RESULTS_KEYS),
+    "calculated_race_results": presentation.merged_scores,
+}
+
+#: Loads are merged into one whenever this many have gathered.
+MERGE_AFTER = 50
+
 SHAPE_DIMENSION = {
     "circuits": lambda df, now: ingest.shape_circuits(df, now),
     "races": lambda df, now: ingest.shape_races(df, now),
@@ -91,13 +105,24 @@ class Pipeline:
     def _table(self, name: str) -> str:
         return self.layers.g(name) if name in PRESENTATION_TABLES else self.layers.p(name)
 
+    def stored(self, name: str) -> LoadedTable:
+        return LoadedTable(self.spark, self._table(name), READINGS[name])
+
+    def log(self) -> DataFrame:
+        """The loads that are in: number, drop and time."""
+        name = self.layers.p("load_log")
+        if not table_exists(self.spark, name):
+            return self.spark.createDataFrame([], "loaded_at timestamp, file_date string, load int")
+        return self.spark.table(name)
+
     def applied_drops(self) -> set[str]:
-        log = self.layers.p("load_log")
-        if not table_exists(self.spark, log):
-            return set()
-        return {str(r.file_date) for r in self.spark.table(log).select("file_date").collect()}
+        return {r.file_date for r in self.log().select("file_date").distinct().collect()}
 
-    def _record(self, file_date: str, now: Column) -> None:
+    def next_load(self) -> int:
+        """Number of the load to come; the same again if that one stopped half-way."""
+        return (self.log().agg(F.max(LOAD)).first()[0] or 0) + 2
+
+    def _record(self, file_date: str, load: int, now: Column) -> None:
         counts = None
         for t in ALL_TABLES:
             name = self._table(t)
@@ -109,9 +134,8 @@ class Pipeline:
                          "row_count")
             counts = c if counts is None else counts.unionByName(c)
         overwrite_partitions(self.spark, counts, self.layers.p("load_audit"), "file_date")
-        log = self.spark.range(1).select(F.lit(file_date).alias("file_date"),
-                                         now.alias("loaded_at"))
-        overwrite_partitions(self.spark, log, self.layers.p("load_log"), "file_date")
+        log = self.spark.range(1).select(now.alias("loaded_at"), F.lit(file_date).alias("file_date"), F.lit(load).alias(LOAD))
+        overwrite_partitions(self.spark, log, self.layers.p("load_log"), LOAD)
 
     def audit(self) -> DataFrame:
         """Table sizes after each drop; loading a drop again replaces its rows."""
@@ -119,128 +143,111 @@ class Pipeline:
         return audit.select(F.col("file_date").cast("string"), "table_name", "row_count")
 
     # ------------------------------------------------------------ processed
-    def load_dimension(self, dataset: str, file_date: str, now: Column) -> None:
+    def load_dimension(self, dataset: str, file_date: str, now: Column, load: int | None = None) -> None:
         rows = SHAPE_DIMENSION[dataset](self.raw.drop(dataset, file_date), now)
-        name = self.layers.p(PROCESSED_TABLES[dataset])
-        if rows.isEmpty() and table_exists(self.spark, name):
-            return
-        self.before_write(dataset, file_date, rows, [])
-        replace_table(rows, name)
+        self.stored(PROCESSED_TABLES[dataset]).write(rows, load or self.next_load())
 
-    def before_write(self, dataset: str, file_date: str, rows: DataFrame, keys: list[str]) -> None:
-        """Called with the rows of each processed table about to be stored."""
-
-    def load_fact(self, dataset: str, file_date: str, now: Column) -> list:
+    def load_fact(self, dataset: str, file_date: str, now: Column, load: int | None = None) -> None:
         prepare, keys, _ = ingest.FACT_SPECS[dataset]
         rows = latest_per_key(prepare(self.raw.drop(dataset, file_date), now), keys, ["file_date"])
-        batch = ingest.with_race_range(rows).persist()
-        try:
-            self.before_write(dataset, file_date, batch, [*keys, ingest.RACE_RANGE])
-            return upsert_table(
-                self.spark, batch, self.layers.p(PROCESSED_TABLES[dataset]), keys,
-                ingest.RACE_RANGE,
-            )
-        finally:
-            batch.unpersist()
+        self.stored(PROCESSED_TABLES[dataset]).write(rows, load or self.next_load())
 
     # ---------------------------------------------------------- presentation
-    def _dims(self):
-        t = self.spark.table
-        return (t(self.layers.p("races")), t(self.layers.p("circuits")),
-                t(self.layers.p("driver")), t(self.layers.p("constructor")))
-
-    def refresh_race_results(self, file_date: str, now: Column) -> list:
-        results = self.spark.table(self.layers.p("results")).where(
-            F.col("file_date") == F.lit(file_date)
-        )
-        races, circuits, drivers, constructors = self._dims()
-        batch = presentation.race_results_for_drop(
-            results, races, circuits, drivers, constructors, now
-        ).persist()
-        try:
-            return upsert_table(
-                self.spark, batch, self.layers.g("race_results"),
-                presentation.RACE_RESULTS_KEYS, "race_year", key_fixes_partition=False,
-            )
-        finally:
-            batch.unpersist()
+    def _dimension(self, dataset: str, load: int) -> DataFrame:
+        """A dimension as it stood after a load: the last snapshot delivered by then."""
+        table = self.stored(PROCESSED_TABLES[dataset])
+        return table.rows_of(max((n for n in table.numbers() if n <= load), default=0))
+
+    def refresh_race_results(self, load: int, now: Column) -> None:
+        results = self.stored("results").rows_of(load)
+        races, circuits, drivers, constructors = (
+            self._dimension(ds, load) for ds in ("races", "circuits", "drivers", "constructors"))
+        rows = presentation.race_results_for_drop(results, races, circuits, drivers, constructors, now)
+        self.stored("race_results").write(rows, load)
+
+    def merge_scored(self, load: int, now: Column) -> None:
+        """Add a load's top-ten finishes to the scored table.
 
-    def refresh_standings(self, seasons: list) -> None:
+        A match updates position, points, score and ``updated_date`` only; an
+        insert fills every column but ``updated_date``.
+        """
+        races, drivers, constructors = (self._dimension(ds, load) for ds in ("races", "drivers", "constructors"))
+        rows = presentation.scored_candidates(self.stored("results").rows_of(load), races, drivers, constructors, by_drop=False)
+        self.stored("calculated_race_results").write(scored_load(rows, now), load)
+
+    def touched_seasons(self, load: int) -> DataFrame:
+        """Seasons that hold or held a race result which a load delivers."""
+        table = self.stored("race_results")
+        keys = presentation.RACE_RESULTS_KEYS
+        delivered = table.rows_of(load)
+        held = self.spark.table(table.loads).join(delivered.select(*keys), keys, "left_semi")
+        return held.select("race_year").union(delivered.select("race_year")).distinct()
+
+    def refresh_standings(self, seasons: DataFrame) -> None:
         """Recompute both standings for the touched seasons only."""
-        if not seasons:
-            return
-        rr = self.spark.table(self.layers.g("race_results"))
-        scope = rr.where(in_partitions("race_year", seasons))
+        seasons = seasons.checkpoint(eager=True)
+        scope = rows_in(self.spark.table(self.layers.g("race_results")), seasons, "race_year")
         side_by_side(self.spark, *[
             partial(replace_partitions_of, self.spark, standings, self.layers.g(name), "race_year", seasons)
             for name, standings in standings_of(scope).items()
         ])
 
-    def ensure_scored_table(self) -> str:
-        name = self.layers.g("calculated_race_results")
-        self.spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {name} (
-                team_name STRING, driver_id BIGINT, driver_name STRING, race_id BIGINT,
-                position INT, points INT, calculated_points INT,
-                created_date TIMESTAMP, updated_date TIMESTAMP, race_year INT)
-                USING parquet PARTITIONED BY (race_year)"""
-        )
-        return name
-
-    def merge_scored(self, file_date: str, now: Column) -> None:
-        """Merge the drop's top-ten finishes into the scored table.
-
-        A match updates position, points, score and ``updated_date`` only; an
-        insert fills every column but ``updated_date``. The stored
-        ``race_year`` of a key never changes, so the partitions to rewrite
-        are the batch's seasons plus those already holding its keys.
-        """
-        name = self.ensure_scored_table()
-        results = self.spark.table(self.layers.p("results")).where(
-            F.col("file_date") == F.lit(file_date)
-        )
-        races, _, drivers, constructors = self._dims()
-        batch = presentation.scored_candidates(
-            results, races, drivers, constructors, by_drop=False
-        ).drop("file_date").persist()
-        try:
-            touched = {r[0] for r in batch.select("race_year").distinct().collect()}
-            if not touched:
-                return
-            target = self.spark.table(name)
-            keys = presentation.SCORED_KEYS
-            holders = target.join(batch.select(*keys), keys, "left_semi")
-            touched |= {r[0] for r in holders.select("race_year").distinct().collect()}
-            scope = target.where(in_partitions("race_year", touched))
-            source = batch.withColumn("created_date", now).withColumn(
-                "updated_date", F.lit(None).cast("timestamp")
-            )
-            upd = {
-                "position": lambda t, s: s("position"),
-                "points": lambda t, s: s("points"),
-                "calculated_points": lambda t, s: s("calculated_points"),
-                "updated_date": lambda t, s: now,
-            }
-            ins = {c: (lambda s, c=c: s(c)) for c in target.columns if c != "updated_date"}
-            merged = merge_columns(scope, source.select(*target.columns), keys, upd, ins)
-            overwrite_partitions(self.spark, merged.checkpoint(eager=True), name, "race_year")
-        finally:
-            batch.unpersist()
-
     # ------------------------------------------------------------------ drop
     def load_drop(self, file_date: str) -> None:
-        now = load_time(self.spark)
+        now, load = load_time(self.spark), self.next_load()
         side_by_side(
             self.spark,
-            *[partial(self.load_dimension, ds, file_date, now) for ds in DIMENSIONS],
-            *[partial(self.load_fact, ds, file_date, now) for ds in FACTS],
+            *[partial(self.load_dimension, ds, file_date, now, load) for ds in DIMENSIONS],
+            *[partial(self.load_fact, ds, file_date, now, load) for ds in FACTS],
         )
-        side_by_side(
-            self.spark,
-            lambda: self.refresh_standings(self.refresh_race_results(file_date, now)),
-            lambda: self.merge_scored(file_date, now),
-        )
-        self._record(file_date, now)
+
+        def results_and_standings() -> None:
+            self.refresh_race_results(load, now)
+            self.refresh_standings(self.touched_seasons(load))
+
+        side_by_side(self.spark, results_and_standings, lambda: self.merge_scored(load, now))
+        self._record(file_date, load, now)
+        if len(self.stored("results").numbers()) > MERGE_AFTER:
+            self.merge_loads()
+
+    def merge_loads(self) -> None:
+        """Merge the loads of every table, so that reads stay fast; drops in them can no longer be withdrawn."""
+        side_by_side(self.spark, *[self.stored(t).merge_loads for t in READINGS])
+
+    def withdraw(self, file_date: str) -> None:
+        """Take back a drop, so that every table stands as if it had never been loaded.
+
+        Rows it had replaced show again and later drops stay in force. Race
+        results of later drops are made anew only if they had used its
+        dimensions, having none of their own. A drop that was never loaded
+        changes nothing.
+        """
+        log = {r.load: r.file_date for r in self.log().collect()}
+        gone = sorted(n for n, d in log.items() if d == file_date)
+        if not gone:
+            return
+        seasons = None
+        for n in gone:
+            touched = self.touched_seasons(n)
+            seasons = touched if seasons is None else seasons.union(touched).distinct()
+        snapshots = [set(self.stored(PROCESSED_TABLES[ds]).numbers()) for ds in DIMENSIONS]
+        dependent = [n for n in sorted(log) if any(
+            n not in held and max((m for m in held if m < n), default=0) in gone for held in snapshots)]
+        for n in dependent:
+            seasons = seasons.union(self.touched_seasons(n)).distinct()
+        seasons = seasons.checkpoint(eager=True)
+        side_by_side(self.spark, *[
+            lambda t=t: [self.stored(t).remove(n) for n in gone] for t in READINGS])
+        now = load_time(self.spark)
+        for n in dependent:
+            if log[n] != file_date:
+                self.refresh_race_results(n, now)
+                self.merge_scored(n, now)
+                seasons = seasons.union(self.touched_seasons(n)).distinct()
+        self.refresh_standings(seasons)
+        self.spark.sql(f"ALTER TABLE {self.layers.p('load_audit')} DROP IF EXISTS PARTITION (file_date = '{file_date}')")
+        for n in gone:
+            self.spark.sql(f"ALTER TABLE {self.layers.p('load_log')} DROP IF EXISTS PARTITION ({LOAD} = {n})")
 
     def replay(self, drops: list[str] | None = None) -> DataFrame:
         """Apply every drop not yet logged, in date order; resumable."""
@@ -253,36 +260,48 @@ class Pipeline:
     def bootstrap(self, up_to: str) -> None:
         """Write every table as it stands after the drops up to ``up_to``.
 
-        A one-pass rebuild from history (no per-drop loop), used to start a
+        Loads all of them in one pass (no per-drop loop), used to start a
         pipeline part-way through the drop sequence.
         """
         now = load_time(self.spark)
         st = FinalState(self.raw, up_to=up_to, now=now)
-        prepared = st.results_prepared.persist()
+        drops = [d for d in self.raw.drop_dates() if d <= up_to]
+        number = (2 * F.array_position(F.array(*map(F.lit, drops)), F.col("file_date"))).cast("int")
+
+        def write(table: str, rows: DataFrame, *dropped: str) -> partial:
+            return partial(self.stored(table).write, rows.withColumn(LOAD, number).drop(*dropped))
+
+        facts = [
+            write(PROCESSED_TABLES[ds], latest_per_key(prepare(st.raw_table(ds), now), ["file_date", *keys], []))
+            for ds, (prepare, keys, _) in ingest.FACT_SPECS.items()]
+        results = st.results_prepared.persist()
+        dimensions = (st.races_by_drop, st.circuits_by_drop, st.drivers_by_drop, st.constructors_by_drop)
         try:
-            name = self.ensure_scored_table()
-            scored = st.scored_results.select(*self.spark.table(name).columns)
             side_by_side(
-                self.spark,
-                *processed_writes(st, self.layers),
-                lambda: replace_table(st.race_results, self.layers.g("race_results"), ["race_year"]),
-                lambda: overwrite_partitions(self.spark, scored, name, "race_year"),
+                self.spark, *facts,
+                write("races", st.races_by_drop, "file_date"), write("circuits", st.circuits_by_drop),
+                write("driver", st.drivers_by_drop), write("constructor", st.constructors_by_drop),
+                write("race_results", presentation.race_results_for_drop(results, *dimensions, now, by_drop=True)),
+                write("calculated_race_results", scored_load(presentation.scored_candidates(
+                    results, st.races_by_drop, st.drivers_by_drop, st.constructors_by_drop, by_drop=True), now), "file_date"),
             )
         finally:
-            prepared.unpersist()
+            results.unpersist()
         # Standings derive from the race results just written, not from raw.
         standings = standings_of(self.spark.table(self.layers.g("race_results")))
         side_by_side(self.spark, *[
             partial(replace_table, df, self.layers.g(name), ["race_year"]) for name, df in standings.items()])
-        drops = [(d,) for d in self.raw.drop_dates() if d <= up_to]
-        log = self.spark.createDataFrame(drops, "file_date string").withColumn("loaded_at", now)
-        overwrite_partitions(self.spark, log, self.layers.p("load_log"), "file_date")
+        log = self.spark.createDataFrame([(d,) for d in drops], "file_date string").select(
+            now.alias("loaded_at"), "file_date", number.alias(LOAD))
+        overwrite_partitions(self.spark, log, self.layers.p("load_log"), LOAD)
 
     def table(self, name: str) -> DataFrame:
-        """A stored table in its declared column order (partition columns in place)."""
-        df = self.spark.table(self._table(name))
-        order = TABLE_COLUMNS.get(name)
-        return df.select(*order) if order else df.drop(ingest.RACE_RANGE)
+        """A stored table in its declared column order."""
+        return self.spark.table(self._table(name)).select(*TABLE_COLUMNS[name])
+
+
+def scored_load(candidates: DataFrame, now: Column) -> DataFrame:
+    return candidates.withColumns({"created_date": now, "updated_date": F.lit(None).cast("timestamp")})
 
 
 def standings_of(race_results: DataFrame) -> dict[str, DataFrame]:
@@ -309,38 +328,28 @@ def write_processed(st: FinalState, layers: Layers) -> None:
 class LoggedPipeline(Pipeline):
     """Also logs how many rows each drop adds to and replaces in every processed table.
 
-    An entry is written before its table changes and never again, so a load
-    that stops half-way and starts anew logs what it would have without the stop.
+    The figures come from the stored loads, so a load that stops half-way and
+    starts anew logs what it would have without the stop.
     """
 
-    def __init__(self, spark: SparkSession, raw: RawDrops, layers: Layers):
-        super().__init__(spark, raw, layers)
-        spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {layers.p("load_changes")} (
-                records BIGINT, inserted BIGINT, updated BIGINT, row_count BIGINT, file_date STRING, table_name STRING)
-                USING parquet PARTITIONED BY (file_date, table_name)"""
-        )
-
-    def before_write(self, dataset: str, file_date: str, rows: DataFrame, keys: list[str]) -> None:
-        log, table = self.layers.p("load_changes"), PROCESSED_TABLES[dataset]
-        entry = (F.col("file_date") == file_date) & (F.col("table_name") == table)
-        if not self.spark.table(log).where(entry).isEmpty():
-            return
-        records = self.raw.drop(dataset, file_date).count()
-        if not records:
-            return
-        incoming, before, updated, name = rows.count(), 0, 0, self.layers.p(table)
-        if keys and table_exists(self.spark, name):
-            held = self.spark.table(name)
-            before, updated = held.count(), rows.join(held.select(*keys), keys, "left_semi").count()
-        counts = self.spark.range(1).select(
-            F.lit(records).cast("bigint").alias("records"),
-            F.lit(incoming - updated).cast("bigint").alias("inserted"),
-            F.lit(updated).cast("bigint").alias("updated"),
-            F.lit(before + incoming - updated).cast("bigint").alias("row_count"),
-            F.lit(file_date).alias("file_date"), F.lit(table).alias("table_name"),
-        )
-        overwrite_partitions(self.spark, counts, log, "file_date", "table_name")
+    def _record(self, file_date: str, load: int, now: Column) -> None:
+        entries = None
+        for dataset, name in PROCESSED_TABLES.items():
+            table = self.stored(name)
+            rows, updated = table.rows_of(load), F.lit(0).cast("bigint")
+            if dataset in FACTS:
+                keys = ingest.FACT_SPECS[dataset][1]
+                held = self.spark.table(table.loads).where(F.col(LOAD) < load).select(*keys).distinct()
+                rows, updated = rows.join(held.withColumn("held", F.lit(True)), keys, "left"), F.count("held")
+            entry = rows.agg(F.count("*").alias("rows"), updated.alias("updated")).join(
+                self.raw.drop(dataset, file_date).agg(F.count("*").alias("records")), F.lit(True)).join(
+                self.spark.table(table.name).agg(F.count("*").alias("row_count")), F.lit(True)).where("records > 0")
+            entry = entry.select(
+                "records", (F.col("rows") - F.col("updated")).alias("inserted"), "updated", "row_count",
+                F.lit(file_date).alias("file_date"), F.lit(name).alias("table_name"))
+            entries = entry if entries is None else entries.unionByName(entry)
+        overwrite_partitions(self.spark, entries, self.layers.p("load_changes"), "file_date", "table_name")
+        super()._record(file_date, load, now)
 
     def changes(self) -> DataFrame:
         return self.spark.table(self.layers.p("load_changes")).select(
@@ -392,6 +401,35 @@ def load_new_drops(spark, raw_dir: str, layers: Layers | None = None) -> DataFra
     return load_landed_drops(LandedDrops(spark, root), layers or Layers.fresh(spark, "store"))
 
 
+def withdraw_drop(spark, raw_dir: str, file_date: str | None = None) -> DataFrame:
+    """Load all drops, withdraw one (default: the third), and tell where the rows left come from.
+
+    One row per table and delivering drop; tables whose rows name no drop have
+    one row without a date.
+    """
+    raw = RawDrops(spark, raw_dir)
+    pipe, drops = Pipeline(spark, raw, Layers.fresh(spark, "withdraw")), raw.drop_dates()
+    pipe.bootstrap(drops[-1])
+    pipe.withdraw(file_date or drops[2])
+    return rows_by_drop(pipe)
+
+
+def rows_by_drop(pipe: Pipeline) -> DataFrame:
+    """Rows of every table by the drop they come from."""
+    out = None
+    for name in ALL_TABLES:
+        rows, dated = pipe.table(name), F.lit(None).cast("string")
+        if name == "races":
+            last = max(pipe.stored(name).numbers(), default=0)
+            dated = F.lit(pipe.log().where(F.col(LOAD) == last).select("file_date").first()[0])
+        elif "file_date" in rows.columns:
+            dated = F.col("file_date")
+        counts = rows.groupBy(dated.alias("file_date")).agg(F.count("*").alias("row_count")).select(
+            F.lit(name).alias("table_name"), "file_date", "row_count")
+        out = counts if out is None else out.unionByName(counts)
+    return out
+
+
 def standings_as_of_drop(spark, raw_dir: str, file_date: str | None = None) -> DataFrame:
     """Driver standings as they stood right after drop ``file_date`` (default: third drop).
 

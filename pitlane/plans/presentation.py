@@ -99,10 +99,13 @@ def race_results_rows(joined: DataFrame, now: Column) -> DataFrame:
 
 def race_results_for_drop(results_of_drop: DataFrame, races: DataFrame,
                           circuits: DataFrame, drivers: DataFrame,
-                          constructors: DataFrame, now: Column) -> DataFrame:
-    """One drop's race results batch: one row per (driver_name, race_id)."""
+                          constructors: DataFrame, now: Column, by_drop: bool = False) -> DataFrame:
+    """Race results of a drop: one row per (driver_name, race_id).
+
+    With ``by_drop`` it takes many drops, each with its own dimensions.
+    """
     rows = race_results_rows(
-        star_join(results_of_drop, races, circuits, drivers, constructors, False), now
+        star_join(results_of_drop, races, circuits, drivers, constructors, by_drop), now
     )
     return latest_per_key(rows, ["file_date", *RACE_RESULTS_KEYS], ["result_id"]).select(
         *RACE_RESULTS_COLUMNS
@@ -247,6 +250,23 @@ def _fold_scored(candidates: DataFrame, now: Column) -> DataFrame:
     )
 
 
+def merged_scores(loads: str, columns: list[str], first: int) -> str:
+    """SQL that folds the scores of all loads into the scored table.
+
+    Per driver and race, the first load fixes season and names, the last one
+    position, points and score, and the time of the last change.
+    """
+    newest = {f"`{c}`" for c in ("position", "points", "calculated_points")}
+    picked = ", ".join(
+        "CASE WHEN times > 1 THEN newest.created_date ELSE oldest.updated_date END AS updated_date" if c == "`updated_date`"
+        else f"{'newest' if c in newest else 'oldest'}.{c}" for c in columns)
+    row = f"struct({', '.join(columns)})"
+    return f"""
+        SELECT {picked} FROM (
+            SELECT min_by({row}, load) AS oldest, max_by({row}, load) AS newest, count(*) AS times
+            FROM {loads} WHERE load >= {first} GROUP BY {', '.join(SCORED_KEYS)})"""
+
+
 def scored_results_after_drops(st: FinalState) -> DataFrame:
     cands = scored_candidates(
         st.results_prepared, st.races_by_drop, st.drivers_by_drop,

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitlane.functions.columns import race_timestamp
-from pitlane.operators.tables import Layers, replace_table, side_by_side, upsert_table
+from pitlane.operators.loads import LoadedTable, latest_rows, upsert_table
+from pitlane.operators.tables import Layers, replace_table, side_by_side
 from pitlane.plans import analytics, audits
 from pitlane.plans.pipeline import Pipeline
 from pitlane.sources.raw import DATASETS, RawDrops, raw_schema
@@ -40,7 +41,7 @@ def result(id, race_id, driver, order, team=1, file_date="2021-01-03"):
 def test_upsert_keeps_stored_rows_without_a_season(spark, layers):
     name, schema = layers.p("t"), "id int, v int, season int"
     for row in ((1, 10, None), (2, 20, None), (1, 11, None)):
-        upsert_table(spark, spark.createDataFrame([row], schema), name, ["id"], "season")
+        upsert_table(spark, spark.createDataFrame([row], schema), name, ["id"])
     assert {tuple(r) for r in spark.table(name).collect()} == {(1, 11, None), (2, 20, None)}
 
 
