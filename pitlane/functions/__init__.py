@@ -2,7 +2,6 @@
 whole-stage code generation."""
 
 from pitlane.functions.columns import (
-    competition_rank,
     full_name,
     lap_text_to_ms,
     race_timestamp,
@@ -10,7 +9,6 @@ from pitlane.functions.columns import (
 )
 
 __all__ = [
-    "competition_rank",
     "full_name",
     "lap_text_to_ms",
     "race_timestamp",

@@ -5,7 +5,7 @@ All of these compose built-in functions; none is a Python UDF.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, Window
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The feed's text placeholder for "no value".
@@ -84,9 +84,3 @@ def lap_text_to_ms(c: Column | str) -> Column:
         + millis.cast("bigint")
     )
     return F.when(c.rlike(LAP_TIME_PATTERN), value)
-
-
-def competition_rank(partition: list[str], order: list[Column]) -> Column:
-    """Standard competition rank (ties share a rank and leave a gap)."""
-    w = Window.partitionBy(*partition).orderBy(*order) if partition else Window.orderBy(*order)
-    return F.rank().over(w)

@@ -9,9 +9,10 @@ ranks are taken after the threshold.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitlane.operators.ranks import with_rank
 from pitlane.plans.state import state
 
 DRIVER = "driver_name"
@@ -37,14 +38,8 @@ def dominance(scored: DataFrame, entity: str, min_rows: int,
 def ranked(scored: DataFrame, entity: str, min_rows: int,
            years: tuple[int, int] | None = None,
            points_name: str = "total_points", rank_name: str = "rank") -> DataFrame:
-    """``dominance`` plus a global competition rank by average score.
-
-    The window has no partition: it runs in one task over one row per
-    entity that passed the threshold (drivers or teams, not results).
-    """
-    d = dominance(scored, entity, min_rows, years, points_name)
-    w = Window.orderBy(F.col("average_points").desc())
-    return d.withColumn(rank_name, F.rank().over(w))
+    """``dominance`` plus a global competition rank by average score."""
+    return with_rank(dominance(scored, entity, min_rows, years, points_name), ["average_points"], name=rank_name)
 
 
 def trend(scored: DataFrame, entity: str, points_name: str,

@@ -77,6 +77,13 @@ READINGS = {
     "calculated_race_results": presentation.merged_scores,
 }
 
+STANDINGS = {
+    "driver_standings": presentation.driver_standings_from,
+    "constructor_standings": presentation.constructor_standings_from,
+}
+#: What both standings read of the race results.
+STANDINGS_INPUT = ["race_year", "driver_name", "driver_nationality", "constructor_name", "points", "position"]
+
 #: Loads are merged into one whenever this many have gathered.
 MERGE_AFTER = 50
 
@@ -186,11 +193,15 @@ class Pipeline:
     def refresh_standings(self, seasons: DataFrame) -> None:
         """Recompute both standings for the touched seasons only."""
         seasons = seasons.checkpoint(eager=True)
-        scope = rows_in(self.spark.table(self.layers.g("race_results")), seasons, "race_year")
-        side_by_side(self.spark, *[
-            partial(replace_partitions_of, self.spark, standings, self.layers.g(name), "race_year", seasons)
-            for name, standings in standings_of(scope).items()
-        ])
+        results = self.spark.table(self.layers.g("race_results"))
+        scope = rows_in(results, seasons, "race_year").select(*STANDINGS_INPUT).persist()
+        try:
+            side_by_side(self.spark, *[
+                lambda name=name, make=make: replace_partitions_of(
+                    self.spark, make(scope), self.layers.g(name), "race_year", seasons)
+                for name, make in STANDINGS.items()])
+        finally:
+            scope.unpersist()
 
     # ------------------------------------------------------------------ drop
     def load_drop(self, file_date: str) -> None:
@@ -288,9 +299,10 @@ class Pipeline:
         finally:
             results.unpersist()
         # Standings derive from the race results just written, not from raw.
-        standings = standings_of(self.spark.table(self.layers.g("race_results")))
+        results = self.spark.table(self.layers.g("race_results"))
         side_by_side(self.spark, *[
-            partial(replace_table, df, self.layers.g(name), ["race_year"]) for name, df in standings.items()])
+            lambda name=name, make=make: replace_table(make(results), self.layers.g(name), ["race_year"])
+            for name, make in STANDINGS.items()])
         log = self.spark.createDataFrame([(d,) for d in drops], "file_date string").select(
             now.alias("loaded_at"), "file_date", number.alias(LOAD))
         overwrite_partitions(self.spark, log, self.layers.p("load_log"), LOAD)
@@ -304,14 +316,6 @@ def scored_load(candidates: DataFrame, now: Column) -> DataFrame:
     return candidates.withColumns({"created_date": now, "updated_date": F.lit(None).cast("timestamp")})
 
 
-def standings_of(race_results: DataFrame) -> dict[str, DataFrame]:
-    """Both standings tables of some seasons' race results."""
-    return {
-        "driver_standings": presentation.driver_standings_from(race_results),
-        "constructor_standings": presentation.constructor_standings_from(race_results),
-    }
-
-
 def processed_writes(st: FinalState, layers: Layers) -> list[partial]:
     """One write for each of the eight processed tables as they stand after a run of drops."""
     dimensions = [partial(replace_table, getattr(st, ds), layers.p(PROCESSED_TABLES[ds])) for ds in DIMENSIONS]

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitlane.operators.changes import latest_per_key
+from pitlane.operators.ranks import with_rank
 from pitlane.operators.tables import stored
 from pitlane.plans.state import FinalState, state
 
@@ -153,13 +154,6 @@ def affected_rows(race_results: DataFrame, file_date: str) -> DataFrame:
     return race_results.join(seasons, "race_year", "left_semi").select(*RACE_RESULTS_COLUMNS)
 
 
-def _season_rank(order_points: str = "total_points", order_wins: str = "wins") -> Column:
-    w = Window.partitionBy("race_year").orderBy(
-        F.col(order_points).desc_nulls_last(), F.col(order_wins).desc_nulls_last()
-    )
-    return F.rank().over(w)
-
-
 def driver_team_season_rank_from(race_results: DataFrame) -> DataFrame:
     """Rank every (season, driver, nationality, team) group within its season."""
     g = race_results.groupBy(
@@ -168,7 +162,7 @@ def driver_team_season_rank_from(race_results: DataFrame) -> DataFrame:
         F.sum(F.col("points").cast("double")).alias("total_points"),
         F.count_if(F.col("position") == 1).alias("wins"),
     )
-    return g.withColumn("rank", _season_rank()).select(*DRIVER_STANDINGS_COLUMNS)
+    return with_rank(g, ["total_points", "wins"], ["race_year"]).select(*DRIVER_STANDINGS_COLUMNS)
 
 
 def driver_standings_from(race_results: DataFrame) -> DataFrame:
@@ -194,7 +188,7 @@ def constructor_standings_from(race_results: DataFrame) -> DataFrame:
         F.sum(F.col("points").cast("double")).alias("total_points"),
         F.count_if(F.col("position") == 1).alias("wins"),
     )
-    return g.withColumn("rank", _season_rank()).select(*CONSTRUCTOR_STANDINGS_COLUMNS)
+    return with_rank(g, ["total_points", "wins"], ["race_year"]).select(*CONSTRUCTOR_STANDINGS_COLUMNS)
 
 
 # ------------------------------------------------------------ scored results
@@ -358,7 +352,7 @@ def driver_standings_whole_season(spark, raw_dir: str) -> DataFrame:
         F.count_if(F.col("position") == 1).alias("wins"),
         F.count_distinct("constructor_name").alias("teams"),
     )
-    return g.withColumn("rank", _season_rank()).select(
+    return with_rank(g, ["total_points", "wins"], ["race_year"]).select(
         "race_year", "driver_name", "total_points", "wins", "teams", "rank"
     )
 
@@ -389,10 +383,7 @@ def progression(st: FinalState, race_results: DataFrame, name: str) -> DataFrame
     )
     cum = filled.select(
         "race_year", "round", name, F.sum("pts").over(run).alias("cum_points"), F.sum("w").over(run).alias("cum_wins"))
-    rank_w = Window.partitionBy("race_year", "round").orderBy(
-        F.col("cum_points").desc_nulls_last(), F.col("cum_wins").desc_nulls_last()
-    )
-    return cum.withColumn("rank", F.rank().over(rank_w))
+    return with_rank(cum, ["cum_points", "cum_wins"], ["race_year", "round"])
 
 
 def standings_progression(spark, raw_dir: str) -> DataFrame:
