@@ -30,8 +30,8 @@ def season_objects(spark, raw_dir: str, managed_year: int = 2020, external_year:
     rr = spark.table(base)
 
     managed = f"{db}.race_results_{managed_year}"
-    spark.sql(f"CREATE TABLE {managed} USING parquet AS "
-              f"SELECT * FROM {base} WHERE race_year = {int(managed_year)}")
+    spark.sql(f"CREATE TABLE {managed} USING parquet AS SELECT * FROM {base} WHERE race_year = :year",
+              {"year": managed_year})
 
     external = f"{db}.race_results_ext"
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rr.schema
@@ -62,3 +62,27 @@ def season_objects(spark, raw_dir: str, managed_year: int = 2020, external_year:
         )
         out = c if out is None else out.unionByName(c)
     return out
+
+
+#: A team's drivers, season by season. Names are compared in upper case.
+TEAM_REPORT = """
+    SELECT race_year, driver_name, count(DISTINCT race_id) AS races, count_if(position = 1) AS wins,
+           sum(CAST(points AS DOUBLE)) AS points
+    FROM {results}
+    WHERE upper(constructor_name) = upper(:team) AND race_year BETWEEN :first_year AND :last_year
+    GROUP BY race_year, driver_name
+"""
+
+
+def team_report(spark, raw_dir: str, team: str | None = None, first_year: int = 2011, last_year: int = 2021) -> DataFrame:
+    """Races, wins and points of a team's drivers per season, for a name and years that a user types in.
+
+    They are bound as values, never spliced into the SQL. Without a name, the
+    team with the most race results is taken.
+    """
+    results = state(spark, raw_dir).race_results
+    if team is None:
+        named = results.where(F.col("constructor_name").isNotNull()).groupBy("constructor_name").count()
+        most = named.orderBy(F.desc("count"), "constructor_name").first()
+        team = most and most.constructor_name
+    return spark.sql(TEAM_REPORT, {"team": team, "first_year": first_year, "last_year": last_year}, results=results)

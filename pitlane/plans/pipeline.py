@@ -16,6 +16,7 @@ Tables live in a run's processed and presentation databases
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -256,9 +257,10 @@ class Pipeline:
                 self.merge_scored(n, now)
                 seasons = seasons.union(self.touched_seasons(n)).distinct()
         self.refresh_standings(seasons)
-        self.spark.sql(f"ALTER TABLE {self.layers.p('load_audit')} DROP IF EXISTS PARTITION (file_date = '{file_date}')")
-        for n in gone:
-            self.spark.sql(f"ALTER TABLE {self.layers.p('load_log')} DROP IF EXISTS PARTITION ({LOAD} = {n})")
+        for table, column, values in (("load_audit", "file_date", [f"'{file_date}'"]), ("load_log", LOAD, gone)):
+            if table_exists(self.spark, self.layers.p(table)):
+                for value in values:
+                    self.spark.sql(f"ALTER TABLE {self.layers.p(table)} DROP IF EXISTS PARTITION ({column} = {value})")
 
     def replay(self, drops: list[str] | None = None) -> DataFrame:
         """Apply every drop not yet logged, in date order; resumable."""
@@ -316,17 +318,12 @@ def scored_load(candidates: DataFrame, now: Column) -> DataFrame:
     return candidates.withColumns({"created_date": now, "updated_date": F.lit(None).cast("timestamp")})
 
 
-def processed_writes(st: FinalState, layers: Layers) -> list[partial]:
-    """One write for each of the eight processed tables as they stand after a run of drops."""
-    dimensions = [partial(replace_table, getattr(st, ds), layers.p(PROCESSED_TABLES[ds])) for ds in DIMENSIONS]
-    return dimensions + [
+def write_processed(st: FinalState, layers: Layers, datasets: Sequence[str] = DATASETS) -> None:
+    """Write processed tables as they stand after a run of drops."""
+    side_by_side(st.spark, *[
         partial(replace_table, ingest.with_race_range(getattr(st, ds)), layers.p(PROCESSED_TABLES[ds]), [ingest.RACE_RANGE])
-        for ds in FACTS
-    ]
-
-
-def write_processed(st: FinalState, layers: Layers) -> None:
-    side_by_side(st.spark, *processed_writes(st, layers))
+        if ds in FACTS else partial(replace_table, getattr(st, ds), layers.p(PROCESSED_TABLES[ds]))
+        for ds in datasets])
 
 
 class LoggedPipeline(Pipeline):

@@ -16,15 +16,21 @@ qualifying     ``qualifying``         multi-line JSON arrays
 
 ``file_date`` lives only in the folder name; readers recover it from the
 file path. Readers always apply the fixed feed schema.
+
+Landing a dataset's drop again replaces it: the new files go into a folder
+beside the old one, ``results.json~2`` and so on, and batch readers take the
+newest. Old files are left to whoever cleans up the landing area.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from pitlane.sources.raw import DATASETS, RawDrops, conform, raw_schema
 
@@ -49,6 +55,20 @@ def folder(root: str, file_date: str, dataset: str) -> str:
     return f"{root.rstrip('/')}/{file_date}/{FORMATS[dataset][0]}"
 
 
+def newest(spark: SparkSession, root: str, file_date: str, dataset: str) -> list[str]:
+    """The folder of a dataset's last landing for each matching drop, by listing folder names only."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder(root, file_date, dataset)}*")
+    system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    found: dict[str, tuple[int, str]] = {}
+    for status in system.globStatus(path) or []:
+        landed = status.getPath().toString()
+        date, name = landed.rsplit("/", 2)[-2:]
+        name, _, number = name.partition("~")
+        if name == FORMATS[dataset][0]:
+            found[date] = max(found.get(date, (0, "")), (int(number or 1), landed))
+    return [landed for _, landed in found.values()]
+
+
 def _json_arrays(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Turn a partition's JSON records into the lines of one array document."""
     mark = "["
@@ -63,9 +83,11 @@ def _json_arrays(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def write_drop(df: DataFrame, root: str, file_date: str, dataset: str) -> str:
     """Write one drop of one dataset (feed columns, no file_date) in its format.
 
-    A drop that has landed already is an error.
+    Takes the place of an earlier landing of that drop. Returns its folder.
     """
     path = folder(root, file_date, dataset)
+    if before := newest(df.sparkSession, root, file_date, dataset):
+        path += f"~{int(before[0].rpartition('~')[2]) + 1 if '~' in before[0].rsplit('/', 1)[-1] else 2}"
     cols = [f.name for f in raw_schema(dataset)]
     rows = df.select(*cols)
     kind = FORMATS[dataset][1]
@@ -81,29 +103,69 @@ def write_drop(df: DataFrame, root: str, file_date: str, dataset: str) -> str:
     return path
 
 
+UNREADABLE = "_unreadable"
+
+
 def read_dataset(spark: SparkSession, root: str, dataset: str,
                  file_date: str | None = None, schema=None) -> DataFrame:
     """Read a dataset's landed files with the fixed schema, adding ``file_date``.
 
-    Without ``file_date`` every dated folder is read at once (a glob), and
-    each row takes the date of the folder its file sits in.
+    Without ``file_date`` every dated folder is read at once, and each row
+    takes the date of the folder its file sits in. A record that cannot be
+    read has NULL fields; see :func:`readable` and :func:`unreadable`.
     """
-    path = folder(root, file_date or "*", dataset)
-    schema = schema if schema is not None else raw_schema(dataset)
+    return _read(spark, root, dataset, file_date, schema if schema is not None else raw_schema(dataset))
+
+
+def _read(spark: SparkSession, root: str, dataset: str, file_date: str | None, schema: StructType) -> DataFrame:
+    paths = newest(spark, root, file_date or "*", dataset) or [folder(root, file_date or "*", dataset)]
     kind = FORMATS[dataset][1]
-    reader = spark.read.schema(schema)
+    reader = spark.read.schema(schema).option("columnNameOfCorruptRecord", UNREADABLE)
     if kind == "jsonl":
-        df = reader.json(path)
+        df = reader.json(paths)
     elif kind == "csv_header":
-        df = reader.options(**CSV_KEEP_SPACES).option("header", True).csv(path)
+        df = reader.options(**CSV_KEEP_SPACES).option("header", True).csv(paths)
     elif kind == "csv_parts":
-        df = reader.options(**CSV_KEEP_SPACES).csv(path)
+        df = reader.options(**CSV_KEEP_SPACES).csv(paths)
     else:
-        df = reader.option("multiLine", True).json(path)
+        df = reader.option("multiLine", True).json(paths)
     date = F.lit(file_date) if file_date else F.regexp_extract(
         F.col("_metadata.file_path"), DATE_IN_PATH, 1
     )
-    return df.withColumn("file_date", date)
+    return df.withColumns({"file_date": date, "file": F.col("_metadata.file_path")}).drop(
+        *([] if UNREADABLE in schema.names else ["file"]))
+
+
+def _marked(spark: SparkSession, root: str, dataset: str, file_date: str | None) -> DataFrame:
+    """JSON records with ``content``, the text of those that are no valid JSON.
+
+    Spark tells such records only while it reads their fields, so ``content``
+    refers to all of them.
+    """
+    schema = raw_schema(dataset)
+    rows = _read(spark, root, dataset, file_date, StructType([*schema.fields, StructField(UNREADABLE, StringType())]))
+    nothing = F.substring(F.to_json(F.struct(*schema.names)), 1, 0)
+    broken = F.when(F.col(UNREADABLE).isNotNull(), F.concat(UNREADABLE, nothing))
+    return rows.withColumn("content", broken).drop(UNREADABLE)
+
+
+def readable(spark: SparkSession, root: str, dataset: str, file_date: str | None = None) -> DataFrame:
+    """The landed records of a JSON dataset without those that cannot be read.
+
+    A record whose fields are all NULL is readable.
+    """
+    return _marked(spark, root, dataset, file_date).where(F.col("content").isNull()).drop("content", "file")
+
+
+def unreadable(spark: SparkSession, root: str, datasets: Sequence[str]) -> DataFrame:
+    """(dataset, file_date, file, content) of every landed JSON record that cannot be read.
+
+    ``content`` is the broken line, or the whole text of a broken document.
+    """
+    found = [
+        _marked(spark, root, ds, None).where(F.col("content").isNotNull()).select(
+            F.lit(ds).alias("dataset"), "file_date", "file", "content") for ds in datasets]
+    return reduce(DataFrame.unionByName, found)
 
 
 class LandedDrops(RawDrops):
@@ -114,14 +176,16 @@ class LandedDrops(RawDrops):
     """
 
     def table(self, dataset: str) -> DataFrame:
-        return conform(read_dataset(self.spark, self.root, dataset), dataset)
+        """All records that can be read."""
+        read = readable if "json" in FORMATS[dataset][1] else read_dataset
+        return conform(read(self.spark, self.root, dataset), dataset)
 
     def drop_dates(self, datasets: tuple[str, ...] = DATASETS) -> list[str]:
         """Dates of the landed drops, from the list of files alone."""
         names = [FORMATS[d][0] for d in datasets]
         files = self.spark.read.format("binaryFile").load(f"{self.root}/*/*").select(
             F.regexp_extract("path", DATE_IN_PATH, 1).alias("d"), F.split("path", "/").alias("p"))
-        landed = files.where(F.element_at("p", -2).isin(names)).select("d").distinct()
+        landed = files.where(F.substring_index(F.element_at("p", -2), "~", 1).isin(names)).select("d").distinct()
         return sorted(r.d for r in landed.collect())
 
 
@@ -159,7 +223,7 @@ def manifest(spark: SparkSession, root: str, datasets: list[str]) -> DataFrame:
         files = (
             spark.read.format("binaryFile")
             .option("pathGlobFilter", "part-*")
-            .load(folder(root, "*", ds))
+            .load(newest(spark, root, "*", ds))
             .select(F.regexp_extract("path", DATE_IN_PATH, 1).alias("file_date"), "path")
             .groupBy("file_date").agg(F.count_distinct("path").alias("files"))
         )

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from pitlane.operators.tables import Layers
-from pitlane.plans.pipeline import Pipeline, standings_as_of_drop
+from pitlane.plans.pipeline import ALL_TABLES, Pipeline, standings_as_of_drop
 from pitlane.plans.state import FinalState
 from pitlane.sources.raw import RawDrops
 from tests.util import spark_rows
@@ -59,3 +59,18 @@ def test_reloading_a_drop_changes_only_audit_times(spark, small):
     pipe.load_drop(drops[-1])
     for t, rows in before.items():
         assert spark_rows(_data(pipe.table(t))) == rows
+
+
+def test_tables_without_a_withdrawn_drop_equal_replaying_the_others(spark, small):
+    raw = RawDrops(spark, small)
+    drops = raw.drop_dates()[:3]
+    pipe = Pipeline(spark, raw, Layers.fresh(spark, "test-withdraw"))
+    pipe.replay(drops)
+    pipe.merge_scored(6, F.current_timestamp())  # a load written twice, as after a stop
+    pipe.withdraw(drops[1])
+    pipe.withdraw("1999-01-01")
+    others = Pipeline(spark, raw, Layers.fresh(spark, "test-others"))
+    others.replay([d for d in drops if d != drops[1]])
+    for t in ALL_TABLES:
+        assert spark_rows(_data(pipe.table(t))) == spark_rows(_data(others.table(t))), t
+    assert pipe.applied_drops() == {d for d in drops if d != drops[1]}

@@ -22,7 +22,9 @@ from pitlane.plans import (
     presentation,
     sources_jobs,
 )
+from pitlane.sources import landing
 from pitlane.sources.landing import LandedDrops
+from pitlane.sources.raw import RawDrops
 from pitlane.streaming import arrivals
 from tests.test_stored_tables import race, raw_folder
 from tests.util import norm, spark_rows
@@ -148,6 +150,13 @@ EXPECTED = {
         ("races", SECOND, "2", "feed_only")}),
     "lap_stream": (arrivals.lap_times_arrival_stream, ["driver_id", "lap", "milliseconds"], {
         (7, 1, 100), (7, 2, 100), (8, 1, 110), (8, 3, 100)}),
+    "team_report": (lambda s, d: catalog.team_report(s, d, "t", 2020, 2020), None, {
+        (2020, "Ax", 2, 1, 25.0), (2020, "By", 1, 0, 18.0)}),
+    "team_report_of_sql": (lambda s, d: catalog.team_report(s, d, "T' OR '1' = '1"), None, set()),
+    "withdrawn": (lambda s, d: pipeline.withdraw_drop(s, d, SECOND), None, {
+        ("circuits", FIRST, 1), ("races", FIRST, 2), ("constructor", FIRST, 2), ("driver", FIRST, 3), ("results", FIRST, 3),
+        ("pit_stops", FIRST, 5), ("lap_times", FIRST, 4), ("qualifying", FIRST, 2), ("race_results", FIRST, 2),
+        ("driver_standings", None, 2), ("constructor_standings", None, 2), ("calculated_race_results", None, 3)}),
     "season_objects": (catalog.season_objects, None, {
         ("managed", 2020, 4), ("external", 2020, 4), ("session_view", 2018, 0), ("global_view", 2012, 0),
         ("permanent_view", 2000, 0)}),
@@ -192,6 +201,29 @@ def test_a_lasting_store_takes_only_new_drops_and_logs_the_same_after_a_stop(spa
     assert spark_rows(stored) == spark_rows(presentation.driver_standings(spark, season))
 
 
+def test_a_drop_landed_again_replaces_the_first(spark, season, tmp_path):
+    raw = RawDrops(spark, season)
+    for rows in (raw.drop("results", FIRST), raw.drop("results", SECOND), raw.drop("results", SECOND).limit(1)):
+        landing.write_drop(rows, str(tmp_path), FIRST, "results")
+    landed = LandedDrops(spark, str(tmp_path))
+    assert landed.drop_dates() == [FIRST] and landed.table("results").count() == 1
+
+
+def test_broken_lines_are_listed_and_the_rest_loads(spark, tmp_path):
+    # Made-up damage: a line that breaks off and a document that does, beside a record of NULLs.
+    for ds, file, text in (("drivers", "drivers.json", '{"driverId": 1}\n{"driverId": null}\n{"driverId": 2'),
+                           ("pit_stops", "pit_stops.json", '[{"raceId": 7'), ("pit_stops", "pit_stops.json", '[{"raceId": 8}]')):
+        folder = tmp_path / FIRST / file
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / f"part-{len(list(folder.iterdir()))}").write_text(text)
+    found = landing.unreadable(spark, str(tmp_path), ["drivers", "pit_stops"]).collect()
+    assert {(r.dataset, r.file_date, r.file[-6:], r.content) for r in found} == {
+        ("drivers", FIRST, "part-0", '{"driverId": 2'), ("pit_stops", FIRST, "part-0", '[{"raceId": 7')}
+    landed = LandedDrops(spark, str(tmp_path))
+    assert sorted(r.driverId or 0 for r in landed.table("drivers").collect()) == [0, 1]
+    assert landed.table("pit_stops").count() == 1
+
+
 def test_expired_versions_of_a_store_fail(spark, season, tmp_path):
     layers = Layers.named(spark, f"history_{tmp_path.name.replace('-', '_')}", str(tmp_path))
     assert history.as_of_version(spark, season, 0, layers).count() == 3

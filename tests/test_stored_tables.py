@@ -45,6 +45,26 @@ def test_upsert_keeps_stored_rows_without_a_season(spark, layers):
     assert {tuple(r) for r in spark.table(name).collect()} == {(1, 11, None), (2, 20, None)}
 
 
+def test_loads_merge_and_can_be_taken_back(spark, layers):
+    table = LoadedTable(spark, layers.p("u"), latest_rows(["a", "b"]))
+    for load, rows in ((2, [(1, 1, 10), (None, 1, 20), (2, 1, 30)]), (4, [(1, 1, 11), (None, 1, 21)]), (6, [(1, 1, 12), (3, 1, 40)])):
+        table.write(spark.createDataFrame(rows, "a int, b int, v int"), load)
+
+    def values():
+        return sorted(r.v for r in spark.table(table.name).collect())
+
+    assert values() == [12, 20, 21, 30, 40]
+    assert spark.table(table.loads).count() == 7  # each load wrote what it delivered
+    table.remove(6)
+    assert values() == [11, 20, 21, 30]
+    table.merge_loads()
+    assert values() == [11, 20, 21, 30] and table.numbers() == [5] and table.next() == 6
+    with pytest.raises(ValueError):
+        table.remove(4)
+    upsert_table(spark, spark.createDataFrame([(2, 1, 31)], "a int, b int, v int"), table.name, ["a", "b"])
+    assert values() == [11, 20, 21, 31]
+
+
 def test_writes_side_by_side_all_end_before_an_error_is_raised(spark, layers):
     mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
 
