@@ -17,6 +17,8 @@ from pitlane.llm.batches import map_texts
 #: The split pattern that belongs to the rank file.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECE_CHARS = 100_000
+#: White space as the split pattern knows it, in runs too long for the library.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 _SAFE = re.compile(r"(?<=[^\s\x1c-\x1f\x85]) (?=[A-Za-z])")
 
 
@@ -42,6 +44,22 @@ def safe_pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
     yield text[lo:]
 
 
+def text_ids(enc: tiktoken.Encoding, text: str) -> np.ndarray:
+    """Ids of a whole text of any length.
+
+    Of a run of white space before other characters, all but the last one
+    form a single match of the split pattern, so a very long run is encoded
+    apart.
+    """
+    parts, lo = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        parts += [enc.encode_to_numpy(p, disallowed_special=()) for p in safe_pieces(text[lo : run.start()])]
+        parts.append(np.array(enc._encode_single_piece(text[run.start() : end]), np.uint32))
+        lo = end
+    return np.concatenate([*parts, *(enc.encode_to_numpy(p, disallowed_special=()) for p in safe_pieces(text[lo:]))])
+
+
 def encode(docs: DataFrame, rank_file: str, text_col: str = "text") -> DataFrame:
     """Replace the text by ``ids`` (array of int), without special tokens.
 
@@ -51,10 +69,7 @@ def encode(docs: DataFrame, rank_file: str, text_col: str = "text") -> DataFrame
 
     def run(texts: list[str]) -> dict:
         enc = encoding(rank_file)
-        ids = [
-            np.concatenate([enc.encode_to_numpy(p, disallowed_special=()) for p in safe_pieces(t)])
-            for t in texts
-        ]
+        ids = [text_ids(enc, t) for t in texts]
         ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
         return {"ids": pa.ListArray.from_arrays(ends, np.concatenate(ids).astype(np.int32))}
 

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitlane.llm.batches import bounded_sample, map_texts
+from pitlane.llm.batches import bounded_sample, map_texts, slices, written
 
-LABELLED_ROWS, OTHER_ROWS = 4_000, 2_000
+LABELLED_ROWS = 4_000
+#: Length of the text view.
+TEXT_SIZE = 517
 ROUNDS, SURE, ADDED = 3, 0.97, 200
 SOURCES, LANGUAGES, SIZES = 64, 16, 24
 
@@ -96,8 +100,11 @@ def co_train(views: list[np.ndarray], y: np.ndarray, others: list[np.ndarray]) -
     Every round fits both views, calibrates them on a held-out third of the
     labelled rows, and gives the labels a view is surest of to the other
     view's training rows, at most ``ADDED`` of each kind. A view that is sure
-    of nothing teaches nothing.
+    of nothing teaches nothing. Without labels of both kinds there is nothing
+    to learn: the model then gives every document one half.
     """
+    if not 0 < y.sum() < len(y):
+        return Quality(*[View(np.zeros(v.shape[1] + 1)) for v in views], 0.0)
     held = np.random.default_rng(0).random(len(y)) < 1 / 3
     rows = [(v[~held], y[~held].astype(float)) for v in views]
     for turn in range(ROUNDS + 1):
@@ -116,23 +123,75 @@ def co_train(views: list[np.ndarray], y: np.ndarray, others: list[np.ndarray]) -
     return Quality(*fitted, float(np.log(share / (1 - share))))
 
 
+def _features(places: pa.ListArray) -> np.ndarray:
+    """The metadata view as one column per bucket."""
+    at = places.flatten().to_numpy().reshape(-1, 3)
+    out = np.zeros((len(at), SOURCES + LANGUAGES + SIZES), np.float32)
+    out[np.arange(len(at))[:, None], at] = 1
+    return out
+
+
+def _views(rows: pa.Table) -> list[np.ndarray]:
+    text = rows["__text_view"].combine_chunks().flatten().to_numpy().reshape(-1, TEXT_SIZE)
+    return [text, _features(rows["__view"].combine_chunks())]
+
+
+def surest(docs: DataFrame, model: Quality, n: int) -> pa.Table:
+    """The ``n`` documents that each view is surest are good, and as many it is surest are bad.
+
+    All documents are scored. A task passes on only its own surest ones, so
+    what reaches the driver does not grow with the corpus.
+    """
+    schema = "doc_id string, __view array<int>, __text_view array<float>, side int, odds double"
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept: list[pa.Table] = [None] * 4
+        for batch in batches:
+            for lo, hi in slices(texts := [t or "" for t in batch["text"].to_pylist()]):
+                view = np.array([text_view(t) for t in texts[lo:hi]])
+                places = batch["__view"].slice(lo, hi - lo)
+                odds = (model.text.odds(view), model.metadata.odds(_features(places)))
+                for side in range(4):
+                    score = odds[side // 2] * (1 if side % 2 else -1)
+                    top = np.argsort(-score, kind="stable")[:n]
+                    made = pa.table({
+                        "doc_id": batch["doc_id"].slice(lo, hi - lo).take(pa.array(top)), "__view": places.take(pa.array(top)),
+                        "__text_view": pa.array(list(view[top]), pa.list_(pa.float32())),
+                        "side": pa.array([side] * len(top), pa.int32()), "odds": pa.array(score[top], pa.float64())})
+                    both = made if kept[side] is None else pa.concat_tables([kept[side], made])
+                    kept[side] = both.sort_by([("odds", "descending"), ("doc_id", "ascending")]).slice(0, n)
+        for table in kept:
+            if table is not None:
+                yield from table.combine_chunks().to_batches()
+
+    rows = with_metadata_view(docs).select(F.col("doc_id").cast("string").alias("doc_id"), "__view", "text")
+    found = written(rows.mapInArrow(run, schema), "surest")
+    tops = [found.where(F.col("side") == side).orderBy(F.desc("odds"), "doc_id").limit(n).toArrow() for side in range(4)]
+    return pa.concat_tables(tops)
+
+
 def train(docs: DataFrame, labels: DataFrame) -> Quality:
-    """Fit on bounded samples: 4,000 labelled and 2,000 other documents."""
+    """Fit on at most 4,000 labelled documents, then co-train on the surest of all others.
+
+    Views fitted on the labels alone choose, from the whole corpus, the
+    documents that they can teach each other. Labels that are missing, null
+    or all alike give a model that keeps every document with words.
+    """
     known = labels.where("quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    chosen = bounded_sample(known, LABELLED_ROWS)
-    rest = bounded_sample(docs.select("doc_id").join(known, "doc_id", "left_anti").distinct(), OTHER_ROWS)
-    wanted = chosen.unionByName(rest.withColumn("quality", F.lit(None).cast("int")))
-    rows = with_metadata_view(docs.join(F.broadcast(wanted), "doc_id"))
+    rows = with_metadata_view(docs.join(F.broadcast(bounded_sample(known, LABELLED_ROWS)), "doc_id"))
     rows = map_texts(rows.select("doc_id", "quality", "__view", "text"), "text", "__text_view array<float>", lambda texts: {
         "__text_view": pa.array([text_view(t) for t in texts], pa.list_(pa.float32()))})
-    made = rows.limit(LABELLED_ROWS + OTHER_ROWS).toArrow().sort_by([("doc_id", "ascending")])
-    text = made["__text_view"].combine_chunks().flatten().to_numpy().reshape(-1, 517)
-    places = made["__view"].combine_chunks().flatten().to_numpy().reshape(-1, 3)
-    metadata = np.zeros((len(text), SOURCES + LANGUAGES + SIZES), np.float32)
-    metadata[np.arange(len(text))[:, None], places] = 1
-    labelled = made["quality"].is_valid().to_numpy()
-    y = made["quality"].to_numpy()[labelled] == 1
-    return co_train([text[labelled], metadata[labelled]], y, [text[~labelled], metadata[~labelled]])
+    made = rows.limit(LABELLED_ROWS).toArrow().sort_by([("doc_id", "ascending")])
+    views, y = _views(made), made["quality"].to_numpy() == 1
+    first = co_train(views, y, [v[:0] for v in views])
+    if not 0 < y.sum() < len(y):
+        return first
+    pool = surest(docs, first, ADDED * ROUNDS)
+    _, once = np.unique(pool["doc_id"].to_numpy(zero_copy_only=False).astype(str), return_index=True)
+    pool = pool.take(pa.array(once))
+    labelled = docs.sparkSession.createDataFrame(pool.select(["doc_id"])).join(
+        known.select(F.col("doc_id").cast("string").alias("doc_id")), "doc_id", "left_semi").toArrow()["doc_id"]
+    return co_train(views, y, _views(pool.filter(pc.invert(pc.is_in(pool["doc_id"], value_set=labelled.combine_chunks())))))
 
 
 def scored(docs: DataFrame, model: Quality, text_col: str = "text", keep_text: bool = False) -> DataFrame:

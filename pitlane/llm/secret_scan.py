@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 import re
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -165,6 +167,38 @@ def fit_network(windows: list[str], y: np.ndarray, recall: float = RECALL) -> Ne
     return network
 
 
+def starting_windows(n: int = 100, seed: int = 11) -> list[tuple[str, bool]]:
+    """Labelled windows that every training set begins with, so that there always is a network.
+
+    Secrets are strings of random characters after words that often come
+    before a key. The others are strings with digits that people write: dates,
+    versions, file names, addresses and numbered words.
+    """
+    rng = random.Random(seed)
+    letters, small = string.ascii_letters + string.digits, string.ascii_lowercase
+    leads = ("key ", "the key is ", "Bearer ", "credentials: ", "export KEY=", "sig=", '"', "login with ", "/services/")
+
+    def word() -> str:
+        return "".join(rng.choice(small) for _ in range(rng.randint(2, 9)))
+
+    ordinary = (
+        lambda: f"{rng.randint(1990, 2040)}-{rng.randint(1, 12):02}-{rng.randint(1, 28):02}T{rng.randint(0, 23):02}",
+        lambda: f"{word()}-{rng.randint(0, 30)}.{rng.randint(0, 30)}.{rng.randint(0, 30)}.tar",
+        lambda: f"{word()}.{word()}{rng.randint(1, 99)}@{word()}.org",
+        lambda: f"{word()}/{word()}_{word()}/{rng.randint(1, 9999)}",
+        lambda: "_".join([word(), word(), str(rng.randint(1, 99)), word()]),
+        lambda: f"{rng.randint(10**11, 10**17)}",
+    )
+    out = []
+    for i in range(n):
+        lead = f"{word()} {word()} {rng.choice(leads)}"
+        secret = "".join(rng.choice(letters) for _ in range(rng.randint(20, 44)))
+        out.append((window(f"{lead}{secret} {word()} {word()}", len(lead)), True))
+        lead = f"{word()} {word()} {word()} "
+        out.append((window(f"{lead}{ordinary[i % len(ordinary)]()} {word()} {word()} {word()}", len(lead)), False))
+    return out
+
+
 def labelled_windows(text: str) -> Iterator[tuple[str, bool]]:
     """Windows along a text's candidates, and whether they show a secret that a fixed pattern found.
 
@@ -187,8 +221,8 @@ def labelled_windows(text: str) -> Iterator[tuple[str, bool]]:
         yield window(rest, middle), False
 
 
-def train(docs: DataFrame, sample: int = SAMPLE_WINDOWS) -> Network | None:
-    """Fit the network on what the fixed patterns find in all documents.
+def train(docs: DataFrame, sample: int = SAMPLE_WINDOWS) -> Network:
+    """Fit the network on made-up examples and on what the fixed patterns find in all documents.
 
     Of the different windows with a secret and of those without, the
     ``sample`` with the smallest hashes are taken, so neither kind can crowd
@@ -220,7 +254,8 @@ def train(docs: DataFrame, sample: int = SAMPLE_WINDOWS) -> Network | None:
     found = written(docs.select("text").mapInArrow(smallest, "w string, y boolean, h bigint"), "windows").distinct()
     rows = [r for y in (True, False) for r in found.where(F.col("y") == y).orderBy("h", "w").limit(sample).collect()]
     rows.sort(key=lambda r: (r.h, r.w))
-    return fit_network([r.w for r in rows], np.array([r.y for r in rows], bool))
+    labelled = [*starting_windows(), *((r.w, r.y) for r in rows)]
+    return fit_network([w for w, _ in labelled], np.array([y for _, y in labelled], bool))
 
 
 def find_all(texts: list[str], network: Network | None) -> list[list[tuple[int, int, str]]]:

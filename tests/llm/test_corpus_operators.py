@@ -43,6 +43,25 @@ def test_one_document_of_each_group_stays_without_unique_ids(spark):
     assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(0, a), (0, b), (1, c), (1, d)])
 
 
+CLASHES = {c: f"my {c}" for c in ("quality", "kept", "fingerprint", "n_removed", "component", "__text_view")}
+
+
+def test_stages_remove_planted_passages_and_pass_columns_through(spark, tmp_path):
+    shared = [prose(55) for _ in range(5)]
+    texts = [f"{prose(80)} {shared[i % 5]} {prose(80)}" for i in range(20)] + [prose(200) for _ in range(10)]
+    docs = spark.createDataFrame([(i, t, *CLASHES.values()) for i, t in enumerate(texts)],
+                                 ", ".join(["doc_id long", "text string", *(f"`{c}` string" for c in CLASHES)]))
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    stages = (corpus_pipeline.keep_good, corpus_pipeline.drop_near_duplicates, corpus_pipeline.cut_repeated_passages)
+    for stage in stages:
+        rows = {r.doc_id: r for r in stage(spark, docs, str(tmp_path)).collect()}
+        # Without labels every text stays, and none is a near copy.
+        assert len(rows) == 30 and all(r[c] == v for r in rows.values() for c, v in CLASHES.items())
+    for i, text in enumerate(texts):
+        left = rows[i].text
+        assert left == text if i >= 20 else shared[i % 5] not in left and len(left) >= len(text) - len(shared[i % 5]) - 4
+
+
 def test_a_chain_of_links_is_one_component(spark):
     from pitlane.llm.components import components
 

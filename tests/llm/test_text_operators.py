@@ -45,6 +45,21 @@ def test_long_texts_are_cut_only_at_safe_places(tokenizers):
     assert [i for p in pieces for i in enc.encode_ordinary(p)] == enc.encode_ordinary(text)
 
 
+def test_few_secrets_still_train_a_network(spark):
+    # Made-up credentials.
+    rows = [(f"note {i} of 2031-04-01 password = hunter{i}x",) for i in range(3)]
+    network = secret_scan.train(spark.createDataFrame(rows, "text string"))
+    text = "see build_2031_notes/v12 or use the key Zk3vQ9pLx7TbR2mW8sYd4HcJ5 today"
+    assert [text[a:b] for a, b, _ in secret_scan.find_all([text], network)[0]] == ["Zk3vQ9pLx7TbR2mW8sYd4HcJ5"]
+
+
+def test_very_long_white_space_is_one_match(tokenizers):
+    enc = bpe.encoding(os.path.join(tokenizers, "byte_bpe_50k.tiktoken"))
+    for text in ("a" + " " * 20_000 + "b", "\n" * 15_000, " " * 12_000 + "\n1", "x" + "\u3000 " * 8_000 + "." + " " * 10_000):
+        assert bpe.text_ids(enc, text).tolist() == enc.encode_ordinary(text)
+    assert enc.decode(bpe.text_ids(enc, " " * 3_000_000 + "end").tolist()) == " " * 3_000_000 + "end"
+
+
 def test_packing_places_every_token_once(docs, tokenizers):
     file, length = os.path.join(tokenizers, "word_bpe_49k.json"), 64
     library = Tokenizer.from_file(file)
