@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitlane.operators.tables import replace_table, table_exists
+from pitlane.operators.tables import overwrite_partitions, replace_table, table_exists
 
 
 class HistoryError(ValueError):
@@ -82,10 +82,15 @@ def valid_at(history: DataFrame, v: int) -> DataFrame:
 
 def record_version(history: DataFrame, snapshot: DataFrame, keys: Sequence[str],
                    v: int) -> DataFrame:
-    """Close rows of ids absent or changed in ``snapshot`` and open new ones at ``v``."""
+    """The history after ``snapshot``: rows of ids absent or changed in it close, new ones open at ``v``."""
+    closed = history.where(F.col("valid_to").isNotNull())
+    return closed.unionByName(version_changes(history, snapshot, keys, v))
+
+
+def version_changes(history: DataFrame, snapshot: DataFrame, keys: Sequence[str], v: int) -> DataFrame:
+    """The rows that were open before version ``v`` or opened by it; those it closes end at ``v``."""
     values = [c for c in snapshot.columns if c not in keys]
     open_rows = history.where(F.col("valid_to").isNull()).alias("o")
-    closed = history.where(F.col("valid_to").isNotNull())
     snap = snapshot.distinct().alias("s")
     on = F.lit(True)
     for k in keys:
@@ -105,7 +110,7 @@ def record_version(history: DataFrame, snapshot: DataFrame, keys: Sequence[str],
         F.lit(v).cast("int").alias("valid_from"),
         F.lit(None).cast("int").alias("valid_to"),
     )
-    return closed.unionByName(keep_or_close).unionByName(opened)
+    return keep_or_close.unionByName(opened)
 
 
 def change_summary(history: DataFrame, versions: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -142,7 +147,11 @@ def change_summary(history: DataFrame, versions: DataFrame, keys: Sequence[str])
 
 
 class VersionedTable:
-    """A stored history table with its versions and retention horizon."""
+    """A stored history table with its versions and retention horizon.
+
+    It is partitioned by ``valid_to``, so a commit rewrites the open rows and
+    adds those it closes, and expiry drops whole partitions.
+    """
 
     def __init__(self, spark: SparkSession, name: str, keys: Sequence[str]):
         self.spark = spark
@@ -183,13 +192,16 @@ class VersionedTable:
         last = self.last_version()
         v = 0 if last is None else last + 1
         if last is None:
-            hist = snapshot.distinct().select(
+            rows = snapshot.distinct().select(
                 "*", F.lit(0).cast("int").alias("valid_from"),
                 F.lit(None).cast("int").alias("valid_to"),
             )
+            replace_table(rows, self.history_name, ["valid_to"])
         else:
-            hist = record_version(self.history(), snapshot, self.keys, v)
-        replace_table(hist.checkpoint(eager=True), self.history_name)
+            rows = version_changes(self.history(), snapshot, self.keys, v).checkpoint(eager=True)
+            overwrite_partitions(self.spark, rows, self.history_name, "valid_to")
+            if rows.where(F.col("valid_to").isNull()).isEmpty():
+                self.spark.sql(f"ALTER TABLE {self.history_name} DROP IF EXISTS PARTITION (valid_to = null)")
         self._log(v, committed_at, operation)
         return v
 
@@ -221,8 +233,10 @@ class VersionedTable:
 
     def expire(self, h: int) -> DataFrame:
         """Purge rows superseded at or before ``h`` and record the horizon."""
-        kept = self.history().where(F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(h)))
-        replace_table(kept.checkpoint(eager=True), self.history_name)
+        closed = [r[0].partition("=")[2] for r in self.spark.sql(f"SHOW PARTITIONS {self.history_name}").collect()]
+        for v in closed:
+            if v.isdigit() and int(v) <= h:
+                self.spark.sql(f"ALTER TABLE {self.history_name} DROP PARTITION (valid_to = {v})")
         self.spark.range(1).select(F.lit(h).cast("int").alias("horizon")).write.mode(
             "append"
         ).format("parquet").saveAsTable(self.retention_name)

@@ -26,7 +26,7 @@ def driver_snapshots(raw: RawDrops) -> tuple[DataFrame, DataFrame]:
     versions = (
         drivers.select("file_date").distinct()
         .withColumn("version", (F.row_number().over(Window.orderBy("file_date")) - 1).cast("int"))
-        .withColumn("committed_at", F.to_timestamp("file_date", "yyyy-MM-dd"))
+        .withColumn("committed_at", F.to_timestamp(F.concat("file_date", F.lit("Z")), "yyyy-MM-ddX"))
         .withColumn("operation", F.lit("WRITE"))
     )
     snaps = drivers.join(versions.select("file_date", "version"), "file_date").select(

@@ -54,6 +54,19 @@ def test_expire_makes_older_versions_unreadable(spark):
         table.as_of_version(7)
 
 
+def test_a_commit_leaves_closed_rows_alone(spark):
+    layers = Layers.fresh(spark, "test-history")
+    layers.create()
+    table = VersionedTable(spark, layers.p("t"), ["k"])
+    for rows in ([(1, "a"), (2, "b")], [(1, "A"), (2, "b")]):
+        table.commit(spark.createDataFrame(rows, "k INT, val STRING"), F.current_timestamp())
+    closed = table.history().where("valid_to = 1").select("_metadata.file_path").collect()
+    table.commit(spark.createDataFrame([], "k INT, val STRING"), F.current_timestamp())
+    assert table.history().where("valid_to = 1").select("_metadata.file_path").collect() == closed
+    assert sorted(tuple(r) for r in table.history().collect()) == [(1, "A", 1, 2), (1, "a", 0, 1), (2, "b", 0, 2)]
+    assert table.current().count() == 0
+
+
 def test_restore_equals_last_snapshot(spark, medium):
     restored = jobs.restore_deleted_rows(spark, medium)
     assert spark_rows(restored) == spark_rows(jobs.as_of_version(spark, medium, 5))
