@@ -31,15 +31,23 @@ def slices(texts: Sequence[str], limit: int = SLICE_CHARS) -> Iterator[tuple[int
         yield lo, len(texts)
 
 
+def parts(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def map_texts(
     docs: DataFrame, text_col: str, schema: str, fn: Callable[[list[str]], dict[str, list]],
-    limit: int = SLICE_CHARS, keep_text: bool = False,
+    limit: int = SLICE_CHARS, keep_text: bool = False, rows: int | None = None,
 ) -> DataFrame:
     """Add the columns that ``fn`` makes of each slice of texts.
 
     ``fn`` gets a list of texts (null reads as empty) and returns one list or
-    array per new column. The text itself goes unless ``keep_text``. All
-    other columns pass through; one named like a new column gives way to it.
+    array per new column. The text itself goes unless ``keep_text``. ``rows``
+    bounds how many texts are unpacked at a time, to spare memory. All other
+    columns pass through; one named like a new column gives way to it.
     """
     new = StructType.fromDDL(schema)
     names = new.names
@@ -48,7 +56,7 @@ def map_texts(
     out = StructType([*(docs.schema[c] for c in rest), *new.fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in batches if rows is None else parts(batches, rows):
             texts = [v or "" for v in batch.column(len(rest)).to_pylist()]
             for lo, hi in slices(texts, limit):
                 made = fn(texts[lo:hi])

@@ -11,9 +11,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitlane.llm.batches import bounded_sample, map_texts, slices, written
+from pitlane.llm.batches import bounded_sample, map_texts, parts, slices, written
 
 LABELLED_ROWS = 4_000
+#: Texts unpacked at a time.
+BATCH = 500
 #: Length of the text view.
 TEXT_SIZE = 517
 ROUNDS, SURE, ADDED = 3, 0.97, 200
@@ -146,7 +148,7 @@ def surest(docs: DataFrame, model: Quality, n: int) -> pa.Table:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept: list[pa.Table] = [None] * 4
-        for batch in batches:
+        for batch in parts(batches, BATCH):
             for lo, hi in slices(texts := [t or "" for t in batch["text"].to_pylist()]):
                 view = np.array([text_view(t) for t in texts[lo:hi]])
                 places = batch["__view"].slice(lo, hi - lo)
@@ -210,7 +212,7 @@ def scored(docs: DataFrame, model: Quality, text_col: str = "text", keep_text: b
         return {"__odds": np.where([not t or t.isspace() for t in texts], -1000.0, odds)}
 
     viewed = with_metadata_view(docs, text_col)
-    made = map_texts(viewed, text_col, "__odds double", odds_of, keep_text=keep_text)
+    made = map_texts(viewed, text_col, "__odds double", odds_of, keep_text=keep_text, rows=BATCH)
     odds = F.col("__odds") + metadata * view.scale + view.shift - model.prior
     out = made.withColumn("quality", 1 / (1 + F.exp(-odds))).withColumn("kept", F.col("quality") >= 0.5)
     return out.drop("__odds", "__view")
