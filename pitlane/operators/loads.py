@@ -52,6 +52,36 @@ def latest_rows(keys: Sequence[str]) -> Reading:
     return sql
 
 
+def latest_by(*steps: tuple[Sequence[str], str]) -> Reading:
+    """Per key the row that is greatest by a column, whatever load brought it.
+
+    Several steps of (keys, column) apply one after another. Which rows show
+    does not depend on how they were spread over loads; the other columns
+    break ties. NULL key values form a group of their own.
+    """
+
+    def sql(loads: str, columns: list[str], first: int) -> str:
+        rows = ", ".join(columns)
+        query = f"SELECT {rows} FROM {loads} WHERE {LOAD} >= {first}"
+        for keys, order in steps:
+            query = (f"SELECT settled.* FROM (SELECT max_by(struct({rows}), struct(`{order}`, {rows})) AS settled "
+                     f"FROM ({query}) GROUP BY {', '.join(f'`{k}`' for k in keys)})")
+        return query
+
+    return sql
+
+
+def rows_of_latest(column: str, *hidden: str) -> Reading:
+    """All rows with the greatest value of a column, without the hidden columns."""
+
+    def sql(loads: str, columns: list[str], first: int) -> str:
+        shown = ", ".join(c for c in columns if c.strip("`") not in hidden)
+        return (f"SELECT {shown} FROM {loads} WHERE {LOAD} >= {first} "
+                f"AND `{column}` = (SELECT max(`{column}`) FROM {loads} WHERE {LOAD} >= {first})")
+
+    return sql
+
+
 class LoadedTable:
     """A table read from its loads by ``reading``.
 

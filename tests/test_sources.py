@@ -63,10 +63,25 @@ def test_stream_result_does_not_depend_on_batches(spark, small, files_per_batch)
     table, checkpoint = layers.p("results"), f"{layers.root}/_checkpoint"
     for _ in range(2):  # the second run finds no new files
         arrivals.ingest_stream(spark, root, "results", table, checkpoint, files_per_batch)
-    got = spark_rows(spark.table(table).drop("ingestion_date", "race_range"))
+    got = spark_rows(spark.table(table).drop("ingestion_date"))
     assert got == spark_rows(ingest.ingest_results(spark, small).drop("ingestion_date"))
 
 
+def test_a_batch_writes_its_own_rows_and_merged_batches_read_the_same(spark, small):
+    layers, raw = Layers.fresh(spark, "test-stream"), RawDrops(spark, small)
+    layers.create()
+    root, table = f"{layers.root}/landing", layers.p("results")
+    first, *later = raw.drop_dates(("results",))
+    want = spark_rows(ingest.ingest_results(spark, small).drop("ingestion_date"))
+    for drops in (later, [first]):  # the oldest drop comes last
+        for d in drops:
+            landing.write_drop(raw.drop("results", d).repartition(2), root, d, "results")
+        arrivals.ingest_stream(spark, root, "results", table, f"{layers.root}/_checkpoint", 1, merge_after=3)
+    assert spark_rows(spark.table(table).drop("ingestion_date")) == want
+    loads = spark.table(f"{table}_loads")
+    assert loads.count() <= raw.table("results").count() and loads.select("load").distinct().count() <= 4
+
+
 @pytest.mark.parametrize("dataset", ["pit_stops", "qualifying"])
 def test_array_files_stream_like_the_batch_table(spark, small, dataset):
     layers = Layers.fresh(spark, "test-stream")
@@ -74,7 +89,7 @@ def test_array_files_stream_like_the_batch_table(spark, small, dataset):
     root, table = f"{layers.root}/landing", layers.p(dataset)
     arrivals.land_dataset(RawDrops(spark, small), root, dataset)
     arrivals.ingest_stream(spark, root, dataset, table, f"{layers.root}/_checkpoint")
-    got = spark_rows(spark.table(table).drop("ingestion_date", "race_range"))
+    got = spark_rows(spark.table(table).drop("ingestion_date"))
     want = ingest.fact_after_drops(RawDrops(spark, small).table(dataset), dataset)
     assert got == spark_rows(want.drop("ingestion_date"))
 
