@@ -431,7 +431,48 @@ SELECT race_id, driver_id, constructor_id, grid,
 FROM cars c
 """
 
+OVERTAKES_SQL = f"""
+WITH {PROCESSED_LAP_TIMES}, {PROCESSED_PIT_STOPS},
+moves AS (
+  SELECT n.race_id, n.driver_id, n.lap, p.position AS was, n.position AS now
+  FROM processed_lap_times n
+  JOIN processed_lap_times p ON p.race_id = n.race_id AND p.driver_id = n.driver_id AND p.lap = n.lap - 1
+  WHERE n.race_id IN (SELECT race_id FROM processed_pit_stops)
+    AND NOT EXISTS (SELECT 1 FROM processed_pit_stops s WHERE s.race_id = n.race_id
+                    AND s.driver_id = n.driver_id AND (s.lap = n.lap OR s.lap = n.lap - 1)))
+SELECT a.race_id, a.driver_id, b.driver_id AS passed_driver_id, count(*) AS passes
+FROM moves a JOIN moves b ON a.race_id = b.race_id AND a.lap = b.lap AND a.was > b.was AND a.now < b.now
+GROUP BY ALL
+"""
+
+RACE_DATA_CONFLICTS_SQL = f"""
+WITH {PROCESSED_RESULTS}, {PROCESSED_LAP_TIMES}, {PROCESSED_PIT_STOPS}, {PROCESSED_QUALIFYING},
+known AS (SELECT race_id, driver_id, laps, constructor_id FROM processed_results WHERE driver_id IS NOT NULL),
+cars AS (SELECT DISTINCT race_id, driver_id FROM known),
+counted AS (
+  SELECT c.*, (SELECT count(*) FROM processed_lap_times l WHERE l.race_id = c.race_id AND l.driver_id = c.driver_id) AS n
+  FROM cars c WHERE c.race_id IN (SELECT race_id FROM processed_lap_times)),
+seen AS (
+  SELECT race_id, driver_id FROM processed_lap_times UNION SELECT race_id, driver_id FROM processed_pit_stops
+  UNION SELECT race_id, driver_id FROM processed_qualifying WHERE driver_id IS NOT NULL)
+SELECT s.race_id, s.driver_id, 'no_result' AS finding FROM seen s ANTI JOIN cars USING (race_id, driver_id)
+UNION ALL
+SELECT c.race_id, c.driver_id, 'lap_count' FROM counted c WHERE NOT EXISTS (
+  SELECT 1 FROM known k WHERE k.race_id = c.race_id AND k.driver_id = c.driver_id AND (k.laps IS NULL OR k.laps = c.n))
+UNION ALL
+SELECT DISTINCT s.race_id, s.driver_id, 'stop_after_end' FROM processed_pit_stops s SEMI JOIN cars USING (race_id, driver_id)
+WHERE s.lap IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM known k WHERE k.race_id = s.race_id AND k.driver_id = s.driver_id AND (k.laps IS NULL OR k.laps >= s.lap))
+UNION ALL
+SELECT DISTINCT q.race_id, q.driver_id, 'other_team' FROM processed_qualifying q SEMI JOIN cars USING (race_id, driver_id)
+WHERE q.constructor_id IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM known k WHERE k.race_id = q.race_id AND k.driver_id = q.driver_id
+  AND (k.constructor_id IS NULL OR k.constructor_id = q.constructor_id))
+"""
+
 REFERENCE_SQL = {
+    "overtakes": OVERTAKES_SQL,
+    "race_data_conflicts": RACE_DATA_CONFLICTS_SQL,
     "prerace_features": PRERACE_FEATURES_SQL,
     "rows_per_race": ROWS_PER_RACE_SQL,
     "result_key_multiplicity": RESULT_KEY_MULTIPLICITY_SQL,

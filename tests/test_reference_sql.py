@@ -2,11 +2,13 @@
 
 import pytest
 
-from pitlane.plans import analytics, audits, dominance, features, ingest, presentation
+from pitlane.plans import analytics, audits, crosschecks, dominance, features, ingest, presentation
 from pitlane.plans.reference_sql import REFERENCE_SQL, REFERENCE_SQL_WITHOUT_AUDIT
 from tests.util import duck_rows, spark_rows
 
 QUERIES = {
+    "overtakes": crosschecks.overtakes,
+    "race_data_conflicts": crosschecks.race_data_conflicts,
     "prerace_features": features.prerace_features,
     "rows_per_race": audits.rows_per_race,
     "result_key_multiplicity": audits.result_key_multiplicity,
