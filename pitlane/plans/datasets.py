@@ -32,13 +32,18 @@ def _stored(table: LoadedTable, dataset: str) -> DataFrame:
     return table.spark.table(table.name).select(*TABLE_COLUMNS[PROCESSED_TABLES[dataset]])
 
 
+def replace_snapshot(spark: SparkSession, dataset: str, rows: DataFrame, store: Layers | None = None) -> DataFrame:
+    """Replace a dimension table by these records, given in the feed's fields."""
+    table = _table(spark, dataset, store)
+    table.write(SHAPE_DIMENSION[dataset](rows, load_time(spark)), table.next())
+    return _stored(table, dataset)
+
+
 def load_snapshot(spark: SparkSession, raw_dir: str, dataset: str, file_date: str | None = None,
                   store: Layers | None = None) -> DataFrame:
     """Replace a dimension table by the snapshot of one drop (default: the latest)."""
-    raw, table = RawDrops(spark, raw_dir), _table(spark, dataset, store)
-    rows = raw.drop(dataset, file_date or ingest.latest_drop(raw, dataset))
-    table.write(SHAPE_DIMENSION[dataset](rows, load_time(spark)), table.next())
-    return _stored(table, dataset)
+    raw = RawDrops(spark, raw_dir)
+    return replace_snapshot(spark, dataset, raw.drop(dataset, file_date or ingest.latest_drop(raw, dataset)), store)
 
 
 def load_facts(spark: SparkSession, raw_dir: str, dataset: str, store: Layers | None = None) -> DataFrame:

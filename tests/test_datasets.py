@@ -3,7 +3,7 @@
 import pytest
 
 from pitlane.operators.tables import Layers
-from pitlane.plans import datasets, ingest
+from pitlane.plans import datasets, ingest, legacy
 from pitlane.sources.raw import RawDrops
 from tests.util import spark_rows
 
@@ -35,3 +35,17 @@ def test_a_store_keeps_what_it_has(spark, small, tmp_path):
     written = spark.table(f"{store.p('results')}_loads").count()
     assert spark_rows(datasets.load_results(spark, small, store)) == once  # load times too: nothing was loaded again
     assert spark.table(f"{store.p('results')}_loads").count() == written
+
+
+def test_old_calendar_gets_text_ids(spark, tmp_path):
+    """Made-up files: text with a comma, quotes and a line break, and a race on an unknown circuit."""
+    circuits, races = tmp_path / "circuits.csv", tmp_path / "races.csv"
+    circuits.write_text('circuitId,circuitRef,name,location,country,lat,lng\n'
+                        '1,lake,"Lake, ""old""\ntrack",,"",1.5,\\N\n1,lake,Lake,,,1.5,2\n')
+    races.write_text('raceId,year,round,circuitId,name,date,time,url\n7,1950,1,1,É,1950-05-13,\\N,u\n8,1950,2,0,B,,,\n')
+    store = Layers.fresh(spark, "old")
+    got = legacy.load_calendar(spark, str(circuits), str(races), "2020-01-01", store)
+    assert {(r.race_id, r.circuit_id, r.name) for r in got.collect()} == {(7, "lake", "É"), (8, None, "B")}
+    assert got.count() == 2
+    first = spark.table(store.p("circuits")).where("name != 'Lake'").collect()[0]
+    assert (first.name, first.location, first.country, first.latitude, first.longitude) == ('Lake, "old"\ntrack', None, "", 1.5, None)
