@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 
 from pitlane.operators.tables import Layers
 from pitlane.plans.datasets import replace_snapshot
-from pitlane.sources.landing import CSV_KEEP_SPACES
+from pitlane.sources.landing import CSV_READING
 
 CIRCUITS = "circuitId BIGINT, circuitRef STRING, name STRING, location STRING, country STRING, lat STRING, lng STRING"
 RACES = "raceId BIGINT, year INT, round INT, circuitId BIGINT, name STRING, date DATE, time STRING, url STRING"
-#: Quotes are doubled, and text may hold line breaks. An empty field is NULL and a quoted one empty text, which
-#: Spark tells apart only if NULL is read as some text that no file holds.
-CSV = {**CSV_KEEP_SPACES, "header": "true", "multiLine": "true", "escape": '"', "nullValue": "\0"}
+#: Quotes are doubled, and text may hold line breaks.
+CSV = {**CSV_READING, "header": "true", "multiLine": "true", "escape": '"'}
 
 
 def load_calendar(spark: SparkSession, circuits_csv: str, races_csv: str, file_date: str,

@@ -49,6 +49,9 @@ DATE_IN_PATH = r"/(\d{4}-\d{2}-\d{2})/"
 
 # Text is kept exactly: CSV must not trim leading or trailing spaces.
 CSV_KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# An empty field is NULL and a quoted one empty text, which Spark tells apart
+# only if NULL is read as some text that no file holds.
+CSV_READING = {**CSV_KEEP_SPACES, "nullValue": "\0"}
 
 
 def folder(root: str, file_date: str, dataset: str) -> str:
@@ -124,9 +127,9 @@ def _read(spark: SparkSession, root: str, dataset: str, file_date: str | None, s
     if kind == "jsonl":
         df = reader.json(paths)
     elif kind == "csv_header":
-        df = reader.options(**CSV_KEEP_SPACES).option("header", True).csv(paths)
+        df = reader.options(**CSV_READING).option("header", True).csv(paths)
     elif kind == "csv_parts":
-        df = reader.options(**CSV_KEEP_SPACES).csv(paths)
+        df = reader.options(**CSV_READING).csv(paths)
     else:
         df = reader.option("multiLine", True).json(paths)
     date = F.lit(file_date) if file_date else F.regexp_extract(

@@ -7,6 +7,7 @@ and a result names a driver whom the drop does not know.
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from pitlane.operators.tables import Layers
 from pitlane.plans import (
@@ -209,6 +210,13 @@ def test_a_drop_landed_again_replaces_the_first(spark, season, tmp_path):
     assert landed.drop_dates() == [FIRST] and landed.table("results").count() == 1
 
 
+def test_landed_csv_keeps_empty_text_apart_from_null(spark, season, tmp_path):
+    rows = RawDrops(spark, season).drop("races", FIRST).limit(1)
+    both = rows.withColumn("name", F.lit("")).unionByName(rows.withColumn("name", F.lit(None).cast("string")))
+    landing.write_drop(both, str(tmp_path), FIRST, "races")
+    assert {r.name for r in LandedDrops(spark, str(tmp_path)).table("races").collect()} == {"", None}
+
+
 def test_broken_lines_are_listed_and_the_rest_loads(spark, tmp_path):
     # Made-up damage: a line that breaks off and a document that does, beside a record of NULLs.
     for ds, file, text in (("drivers", "drivers.json", '{"driverId": 1}\n{"driverId": null}\n{"driverId": 2'),
