@@ -98,10 +98,13 @@ class LoadedTable:
             return []
         return sorted(int(r[0].partition("=")[2]) for r in self.spark.sql(f"SHOW PARTITIONS {self.loads}").collect())
 
+    def merged(self) -> int:
+        """The last merged load, which earlier loads can no longer be taken out of; 0 without one."""
+        return max([n for n in self.numbers() if n % 2], default=0)
+
     def first(self) -> int:
         """The load that reading starts at."""
-        numbers = self.numbers()
-        return max([n for n in numbers if n % 2], default=min(numbers, default=0))
+        return self.merged() or min(self.numbers(), default=0)
 
     def next(self) -> int:
         """A number for a new load."""
@@ -140,9 +143,19 @@ class LoadedTable:
 
         One that has been merged with others can no longer be told apart.
         """
-        if load < self.first():
+        if load < self.merged():
             raise ValueError(f"load {load} of {self.name} has been merged with later ones")
-        self.spark.sql(f"ALTER TABLE {self.loads} DROP IF EXISTS PARTITION ({LOAD} = {load})")
+        self._drop([load])
+        self._show()
+
+    def _drop(self, loads: Sequence[int]) -> None:
+        for n in loads:
+            self.spark.sql(f"ALTER TABLE {self.loads} DROP IF EXISTS PARTITION ({LOAD} = {n})")
+
+    def replace_loads(self, rows: DataFrame, loads: Sequence[int]) -> None:
+        """Put ``rows``, which name their loads, in place of all loads held; ``loads`` lists their numbers."""
+        self.write(rows)
+        self._drop(sorted(set(self.numbers()) - set(loads)))
         self._show()
 
     def merge_loads(self) -> None:
@@ -152,8 +165,7 @@ class LoadedTable:
             return
         merged = self.spark.sql(self.merging(self.loads, self._columns(), self.first()))
         self.write(merged.checkpoint(eager=True), numbers[-1] // 2 * 2 + 1 if numbers[-1] % 2 == 0 else numbers[-1] + 2)
-        for n in numbers:
-            self.spark.sql(f"ALTER TABLE {self.loads} DROP IF EXISTS PARTITION ({LOAD} = {n})")
+        self._drop(numbers)
 
 
 def upsert_table(spark: SparkSession, source: DataFrame, name: str, keys: Sequence[str]) -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitlane.plans.state import state
+from pitlane.plans.state import FinalState, state
 
 RECENT = 5
 
@@ -17,25 +17,29 @@ def _mean(finishes: Column) -> Column:
     return F.when(F.size(known) > 0, total / F.size(known))
 
 
-def prerace_features(spark, raw_dir: str) -> DataFrame:
-    """Form of every driver before every race, beside the finish to predict.
-
-    Windows span one season of a driver; what earlier seasons add comes from
-    one row per season with its totals and last finishes. So a driver who
-    starts every race is no single task's work.
-    """
-    st = state(spark, raw_dir)
+def entries(st: FinalState) -> DataFrame:
+    """One row per race and driver: car, grid, finish and the race's place in the calendar."""
     calendar = st.races.where("race_year is not null and round is not null").groupBy("race_id").agg(
         F.min(F.struct("race_year", "round", F.col("circuit_id").isNull(), "circuit_id")).alias("r")
     ).select("race_id", "r.race_year", "r.round", "r.circuit_id")
     best = F.struct(F.col("position_order").isNull(), F.col("position_order").alias("finish"), "result_id",
                     "constructor_id", "grid", "position")
-    cars = (
+    return (
         st.results.where(F.col("driver_id").isNotNull()).groupBy("race_id", "driver_id").agg(F.min(best).alias("c"))
         .select("race_id", "driver_id", "c.constructor_id", "c.grid", "c.finish",
                 (F.coalesce(F.col("c.position") == 1, F.lit(False))).cast("bigint").alias("win"))
         .join(calendar, "race_id")
     )
+
+
+def prerace_features(spark, raw_dir: str) -> DataFrame:
+    """Form of every driver before every race, beside the finish to predict.
+
+    Windows span one season of a driver; what earlier seasons add comes from
+    one row per season with its totals and last finishes. So a driver who
+    starts every race is no single task's work.
+    """
+    cars = entries(state(spark, raw_dir))
     order = ["round", "race_id"]
     season = Window.partitionBy("driver_id", "race_year").orderBy(*order)
     before = season.rowsBetween(Window.unboundedPreceding, -1)

@@ -35,6 +35,7 @@ from pitlane.operators.tables import (
     table_exists,
 )
 from pitlane.plans import ingest, presentation
+from pitlane.plans.renames import CurrentNames
 from pitlane.plans.sources_jobs import land_drops
 from pitlane.plans.state import FinalState
 from pitlane.sources.landing import LandedDrops
@@ -238,6 +239,8 @@ class Pipeline:
         gone = sorted(n for n, d in log.items() if d == file_date)
         if not gone:
             return
+        if any(n < self.stored(t).merged() for t in READINGS for n in gone):
+            raise ValueError(f"drop {file_date} has been merged with later ones")
         seasons = None
         for n in gone:
             touched = self.touched_seasons(n)
@@ -288,26 +291,52 @@ class Pipeline:
             write(PROCESSED_TABLES[ds], latest_per_key(prepare(st.raw_table(ds), now), ["file_date", *keys], []))
             for ds, (prepare, keys, _) in ingest.FACT_SPECS.items()]
         results = st.results_prepared.persist()
-        dimensions = (st.races_by_drop, st.circuits_by_drop, st.drivers_by_drop, st.constructors_by_drop)
         try:
+            race_results, scores = presentation_loads(st, results, now)
             side_by_side(
                 self.spark, *facts,
                 write("races", st.races_by_drop, "file_date"), write("circuits", st.circuits_by_drop),
                 write("driver", st.drivers_by_drop), write("constructor", st.constructors_by_drop),
-                write("race_results", presentation.race_results_for_drop(results, *dimensions, now, by_drop=True)),
-                write("calculated_race_results", scored_load(presentation.scored_candidates(
-                    results, st.races_by_drop, st.drivers_by_drop, st.constructors_by_drop, by_drop=True), now), "file_date"),
+                write("race_results", race_results), write("calculated_race_results", scores, "file_date"),
             )
         finally:
             results.unpersist()
-        # Standings derive from the race results just written, not from raw.
+        self.rebuild_standings()
+        log = self.spark.createDataFrame([(d,) for d in drops], "file_date string").select(
+            now.alias("loaded_at"), "file_date", number.alias(LOAD))
+        overwrite_partitions(self.spark, log, self.layers.p("load_log"), LOAD)
+
+    def rebuild_standings(self) -> None:
+        """Make both standings of all seasons anew from the stored race results."""
         results = self.spark.table(self.layers.g("race_results"))
         side_by_side(self.spark, *[
             lambda name=name, make=make: replace_table(make(results), self.layers.g(name), ["race_year"])
             for name, make in STANDINGS.items()])
-        log = self.spark.createDataFrame([(d,) for d in drops], "file_date string").select(
-            now.alias("loaded_at"), "file_date", number.alias(LOAD))
-        overwrite_partitions(self.spark, log, self.layers.p("load_log"), LOAD)
+
+    def carry_renames(self) -> None:
+        """Put every driver and team under its current name in all presentation tables.
+
+        The tables then stand as if all drops loaded so far had carried the
+        current names from the start. They are made anew from those drops, in
+        one pass; processed tables stay as delivered. Drops that arrive later
+        bring their own names, so run it again after a further renaming.
+        """
+        loads = {r.file_date: r.load for r in self.log().orderBy(LOAD).collect()}
+        if not loads:
+            return
+        now = load_time(self.spark)
+        st = CurrentNames(self.raw, list(loads), now)
+        number = F.create_map(*[F.lit(v) for pair in loads.items() for v in pair])[F.col("file_date")]
+        results = st.results_prepared.persist()
+        try:
+            race_results, scores = presentation_loads(st, results, now)
+            side_by_side(
+                self.spark,
+                *[partial(self.stored(t).replace_loads, rows.withColumn(LOAD, number), list(loads.values()))
+                  for t, rows in (("race_results", race_results), ("calculated_race_results", scores))])
+        finally:
+            results.unpersist()
+        self.rebuild_standings()
 
     def table(self, name: str) -> DataFrame:
         """A stored table in its declared column order."""
@@ -318,6 +347,15 @@ def scored_load(candidates: DataFrame, now: Column) -> DataFrame:
     return candidates.withColumns({"created_date": now, "updated_date": F.lit(None).cast("timestamp")})
 
 
+def presentation_loads(st: FinalState, results: DataFrame, now: Column) -> tuple[DataFrame, DataFrame]:
+    """What every drop adds to race results and to the scored table, told apart by ``file_date``."""
+    races, drivers, constructors = st.races_by_drop, st.drivers_by_drop, st.constructors_by_drop
+    return (
+        presentation.race_results_for_drop(results, races, st.circuits_by_drop, drivers, constructors, now, by_drop=True),
+        scored_load(presentation.scored_candidates(results, races, drivers, constructors, by_drop=True), now),
+    )
+
+
 def write_processed(st: FinalState, layers: Layers, datasets: Sequence[str] = DATASETS) -> None:
     """Write processed tables as they stand after a run of drops."""
     side_by_side(st.spark, *[
@@ -415,6 +453,15 @@ def withdraw_drop(spark, raw_dir: str, file_date: str | None = None) -> DataFram
     return rows_by_drop(pipe)
 
 
+def carry_renames(spark, raw_dir: str) -> DataFrame:
+    """Load all drops, carry the current names through the presentation tables, and return the teams' standings."""
+    raw = RawDrops(spark, raw_dir)
+    pipe = Pipeline(spark, raw, Layers.fresh(spark, "renames"))
+    pipe.bootstrap(raw.drop_dates()[-1])
+    pipe.carry_renames()
+    return pipe.table("constructor_standings")
+
+
 def rows_by_drop(pipe: Pipeline) -> DataFrame:
     """Rows of every table by the drop they come from."""
     out = None
