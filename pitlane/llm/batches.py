@@ -52,12 +52,13 @@ def map_texts(
     new = StructType.fromDDL(schema)
     names = new.names
     rest = [c for c in docs.columns if c not in names and (keep_text or c != text_col)]
-    source = docs.select(*[f"`{c}`" for c in rest], F.col(text_col).alias("__text"))
+    text = [] if text_col in rest else [F.col(text_col).alias("__text")]
+    source, at = docs.select(*[f"`{c}`" for c in rest], *text), len(rest) if text else rest.index(text_col)
     out = StructType([*(docs.schema[c] for c in rest), *new.fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches if rows is None else parts(batches, rows):
-            texts = [v or "" for v in batch.column(len(rest)).to_pylist()]
+            texts = [v or "" for v in batch.column(at).to_pylist()]
             for lo, hi in slices(texts, limit):
                 made = fn(texts[lo:hi])
                 same = [batch.column(i).slice(lo, hi - lo) for i in range(len(rest))]

@@ -16,6 +16,8 @@ from pitlane.llm.batches import bounded_sample, map_texts, parts, slices, writte
 LABELLED_ROWS = 4_000
 #: Texts unpacked at a time.
 BATCH = 500
+#: Bytes of a text whose classes are counted at a time.
+BLOCK = 100_000
 #: Length of the text view.
 TEXT_SIZE = 517
 ROUNDS, SURE, ADDED = 3, 0.97, 200
@@ -37,13 +39,15 @@ CLASSES = _classes()
 def text_view(text: str) -> np.ndarray:
     """How often classes of characters follow each other, and how words repeat."""
     raw = text.encode()
-    kinds = np.frombuffer(raw.translate(CLASSES), np.uint8).astype(np.int64)
-    triples = np.bincount(kinds[:-2] * 64 + kinds[1:-1] * 8 + kinds[2:], minlength=512) if len(kinds) > 2 else np.zeros(512)
+    classes, triples = np.frombuffer(raw.translate(CLASSES), np.uint8), np.zeros(512)
+    for at in range(0, len(raw) - 2, BLOCK):  # the numbers take many times the room of the text
+        kinds = classes[at : at + BLOCK + 2].astype(np.int64)
+        triples += np.bincount(kinds[:-2] * 64 + kinds[1:-1] * 8 + kinds[2:], minlength=512)
     words = raw.split()
     n = max(1, len(words))
     twice = sum(a == b for a, b in zip(words, words[1:]))
     more = [len(set(words)) / n, twice / n, np.log1p(n) / 10, len(raw) / n / 50 if n > 1 else 1.0, float(not words)]
-    return np.concatenate((np.sqrt(triples / max(1, len(kinds))), more)).astype(np.float32)
+    return np.concatenate((np.sqrt(triples / max(1, len(raw))), more)).astype(np.float32)
 
 
 def with_metadata_view(docs: DataFrame, text_col: str = "text") -> DataFrame:
