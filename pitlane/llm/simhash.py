@@ -38,11 +38,12 @@ def fingerprint(text: str, shingle: int) -> int:
     return int(np.packbits(2 * counts > n, bitorder="little").view(np.int64)[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int = 3, text_col: str = "text") -> DataFrame:
-    """Replace the text by its ``fingerprint`` (bigint); null reads as empty."""
+def fingerprints(docs: DataFrame, shingle: int = 3, text_col: str = "text", keep_text: bool = False) -> DataFrame:
+    """Add the text's ``fingerprint`` (bigint); null reads as empty. The text goes unless ``keep_text``."""
     return map_texts(
         docs, text_col, "fingerprint bigint",
         lambda texts: {"fingerprint": np.array([fingerprint(t, shingle) for t in texts], np.int64)},
+        keep_text=keep_text,
     )
 
 
