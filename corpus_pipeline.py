@@ -54,7 +54,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     rows = _packed(docs, "doc_id")
     chosen = groups.withColumn("__key", key).groupBy("component").agg(
         F.min(F.struct("__key", "fingerprint")).alias("first")).select("first.*")
-    marked = simhash.fingerprints(rows.withColumn("__text", F.col("text")), 3, "__text").withColumn("__key", key)
+    marked = simhash.fingerprints(rows, 3, keep_text=True).withColumn("__key", key)
     one = marked.join(chosen, ["__key", "fingerprint"]).dropDuplicates(["__key", "fingerprint"])
     return _unpacked(one, docs)
 
