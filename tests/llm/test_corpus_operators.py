@@ -57,9 +57,12 @@ def test_stages_remove_planted_passages_and_pass_columns_through(spark, tmp_path
         rows = {r.doc_id: r for r in stage(spark, docs, str(tmp_path)).collect()}
         # Without labels every text stays, and none is a near copy.
         assert len(rows) == 30 and all(r[c] == v for r in rows.values() for c, v in CLASHES.items())
+    size = corpus_pipeline.PASSAGE_BYTES
+    seen = Counter(t[i : i + size] for t in texts for i in range(len(t) - size + 1))
     for i, text in enumerate(texts):
-        left = rows[i].text
-        assert left == text if i >= 20 else shared[i % 5] not in left and len(left) >= len(text) - len(shared[i % 5]) - 4
+        gone = {k for at in range(len(text) - size + 1) if seen[text[at : at + size]] > 1 for k in range(at, at + size)}
+        assert rows[i].text == "".join(c for k, c in enumerate(text) if k not in gone)
+        assert shared[i % 5] not in rows[i].text and bool(gone) == (i < 20)
 
 
 def test_a_chain_of_links_is_one_component(spark):
