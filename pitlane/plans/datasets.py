@@ -3,7 +3,8 @@
 Each function writes to a store (:class:`pitlane.operators.tables.Layers`),
 one of its own unless given, and returns the table as stored. A dimension is
 replaced by one drop's snapshot. A fact table takes every drop that it lacks;
-each drop is a partition of its own, so no stored row is written again.
+each drop is a partition of its own, so no stored row is written again, and
+repeated rows are settled on reading.
 """
 
 from __future__ import annotations
@@ -11,12 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlane.operators.changes import latest_per_key
-from pitlane.operators.loads import LOAD, LoadedTable
+from pitlane.operators.loads import LOAD, LoadedTable, latest_by
 from pitlane.operators.tables import Layers, table_exists
 from pitlane.plans import ingest
 from pitlane.plans.pipeline import PROCESSED_TABLES, READINGS, SHAPE_DIMENSION, TABLE_COLUMNS, load_time
-from pitlane.sources.raw import RawDrops
+from pitlane.sources.raw import FACTS, RawDrops
 
 
 def _table(spark: SparkSession, dataset: str, store: Layers | None) -> LoadedTable:
@@ -25,6 +25,9 @@ def _table(spark: SparkSession, dataset: str, store: Layers | None) -> LoadedTab
     if table_exists(spark, store.p("load_log")):
         raise ValueError(f"{store.processed} is loaded by whole drops; load the drop instead")
     name = PROCESSED_TABLES[dataset]
+    if dataset in FACTS:
+        reading = latest_by((ingest.FACT_SPECS[dataset][1], "file_date"), gather=ingest.GATHER.get(dataset, ()))
+        return LoadedTable(spark, store.p(name), reading)
     return LoadedTable(spark, store.p(name), READINGS[name])
 
 
@@ -54,11 +57,10 @@ def load_facts(spark: SparkSession, raw_dir: str, dataset: str, store: Layers |
         held = spark.table(table.loads).agg(F.max("file_date")).first()[0]
     drops = [d for d in raw.drop_dates((dataset,)) if held is None or d > held]
     if drops or held is None:
-        prepare, keys, _ = ingest.FACT_SPECS[dataset]
+        prepare = ingest.FACT_SPECS[dataset][0]
         rows = raw.table(dataset).where(F.col("file_date").isin(drops))
         number = table.next() + 2 * (F.array_position(F.lit(drops or [""]), F.col("file_date")) - 1)
-        one = latest_per_key(prepare(rows, load_time(spark)), ["file_date", *keys], [])
-        table.write(one.withColumn(LOAD, number.cast("int")))
+        table.write(prepare(rows, load_time(spark)).withColumn(LOAD, number.cast("int")), gathered=False)
     return _stored(table, dataset)
 
 

@@ -43,6 +43,16 @@ def test_latest_per_key_picks_greatest_order_and_is_deterministic(spark):
     assert rows(out) == [(1, "c", 3, "d2"), (2, "z", 0, "d1")]
 
 
+def test_latest_per_key_sends_each_value_once(spark):
+    df = spark.createDataFrame([(1, "a", 1, "d1"), (1, "b", None, "d2"), (1, "c", 0, "d2"), (None, "z", 0, None)], SCHEMA)
+    plans = []
+    for gather in ([], ["id"]):
+        out = latest_per_key(df, ["id"], ["fd"], gather)
+        plans.append(out._jdf.queryExecution().executedPlan().toString())
+        assert rows(out) == sorted([(1, "c", 0, "d2"), (None, "z", 0, None)], key=str)
+    assert all("max_by" not in p and p.count("Exchange hashpartitioning") == 1 for p in plans)
+
+
 def test_update_sees_old_row_and_skips_null_predicate(spark):
     df = spark.createDataFrame([(1, "a", 3, "x"), (2, "b", None, "x"), (3, "c", 12, "x")], SCHEMA)
     out = update_where(df, F.col("v") <= 10, {"v": F.lit(11) - F.col("v"), "name": F.col("v")})
