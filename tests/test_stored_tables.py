@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitlane.functions.columns import race_timestamp
-from pitlane.operators.loads import LoadedTable, latest_rows, upsert_table
+from pitlane.operators.loads import LoadedTable, last_load_per, latest_rows, upsert_table
 from pitlane.operators.tables import Layers, replace_table, side_by_side
 from pitlane.plans import analytics, audits
 from pitlane.plans.pipeline import Pipeline
@@ -65,6 +65,14 @@ def test_loads_merge_and_can_be_taken_back(spark, layers):
     assert values() == [11, 20, 21, 31]
 
 
+def test_a_race_is_read_from_the_last_load_that_carries_it(spark, layers):
+    table = LoadedTable(spark, layers.p("r"), last_load_per("race"))
+    for load, rows in ((2, [(1, 10), (1, 11), (900, 12)]), (4, [(1, 20)]), (6, [(70000, 30)])):
+        table.write(spark.createDataFrame(rows, "race int, v int"), load)
+    assert sorted(r.v for r in spark.table(table.name).collect()) == [12, 20, 30]
+    assert table.numbers() == [2, 4, 6]  # one partition per load, not per range of races
+
+
 def test_writes_side_by_side_all_end_before_an_error_is_raised(spark, layers):
     mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
 
