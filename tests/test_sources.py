@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pitlane.operators.tables import Layers
 from pitlane.plans import ingest, presentation, sources_jobs
 from pitlane.sources import api_pages, landing
-from pitlane.sources.raw import RawDrops
+from pitlane.sources.raw import RawDrops, raw_schema
 from pitlane.streaming import arrivals
 from tests.util import spark_rows
 
@@ -99,6 +99,38 @@ def test_standings_stream_equals_batch(spark, small):
     assert spark_rows(got) == spark_rows(presentation.constructor_standings(spark, small))
 
 
+def test_standings_stream_keeps_one_partition_per_season(spark, tmp_path):
+    """Made-up races far apart in number; a later drop moves one to a season of its own, with a corrected result."""
+    def made(name, fields, *records):
+        schema = raw_schema(name).add("file_date", "string")
+        spark.createDataFrame([tuple({**dict(zip(fields, r))}.get(f) for f in schema.names) for r in records],
+                              schema).write.parquet(f"{tmp_path}/{name}.parquet")
+
+    days = ("2021-01-03", "2021-01-10")
+    made("races", ["raceId", "year", "circuitId", "file_date"],
+         *[(i * 1000, 2019 if i == 1 and d == days[0] else 2020, "ring", d) for i in range(1, 6) for d in days])
+    made("circuits", ["circuitId", "file_date"], *[("ring", d) for d in days])
+    made("drivers", ["driverId", "name", "file_date"], *[(7, ("Ada", "Example"), d) for d in days])
+    made("constructors", ["constructorId", "name", "file_date"], *[(1, "Team", d) for d in days])
+    made("results", ["resultId", "raceId", "driverId", "constructorId", "position", "points", "file_date"],
+         *[(i, i * 1000, 7, 1, 1, 5.0, days[0]) for i in range(1, 6)], (1, 1000, 7, 1, 2, 3.0, days[1]))
+    raw, layers = RawDrops(spark, str(tmp_path)), Layers.fresh(spark, "test")
+    layers.create()
+    root = f"{layers.root}/landing"
+    arrivals.land_dataset(raw, root, "results")
+    arrivals.standings_stream(spark, raw, root, layers, f"{layers.root}/_checkpoint", files_per_batch=1)
+    assert spark_rows(spark.table(layers.g("constructor_standings")).select("race_year", "total_points", "wins")) == {(2020, 23.0, 4): 1}
+    for table in ("race_results", "constructor_standings"):
+        assert [r[0] for r in spark.sql(f"SHOW PARTITIONS {layers.g(table)}").collect()] == ["race_year=2020"]
+
+
+def test_small_drops_land_in_one_file(spark, tmp_path):
+    rows = spark.range(0, 100, numPartitions=8).selectExpr(
+        "id AS raceId", "1L AS driverId", "1 AS lap", "1 AS position", "'1:00.000' AS time", "60000 AS milliseconds", "'2021-01-03' AS file_date")
+    landing.land_all({"lap_times": rows}, str(tmp_path))
+    assert [(r.files, r.records) for r in landing.manifest(spark, str(tmp_path), ["lap_times"]).collect()] == [(1, 100)]
+
+
 def test_filters_reach_the_scan_and_no_python_udf(spark, small):
     from pitlane.sources.raw import RawDrops
 
