@@ -18,6 +18,21 @@ def test_landing_round_trips_every_drop_exactly(spark, data_dir):
         assert r.rows_written == r.rows_read == r.rows_equal, r
 
 
+def test_comparison_counts_repeats_and_nulls(spark):
+    schema = "raceId int, v string, file_date string"
+    written = spark.createDataFrame([(1, "a", "d")] * 3 + [(1, None, "d"), (2, "b", "e")], schema)
+    read = spark.createDataFrame([(1, "a", "d")] * 2 + [(1, None, "d"), (1, "", "d"), (2, "c", "e")], schema)
+    for gather in ((), ("raceId",)):
+        assert sorted(map(tuple, sources_jobs.compared(written, read, gather).collect())) == [("d", 4, 4, 3), ("e", 1, 1, 0)]
+
+
+def test_landed_files_are_compressed(spark, small, tmp_path):
+    raw = RawDrops(spark, small)
+    landing.land_all({ds: raw.table(ds) for ds in ("races", "results", "pit_stops", "lap_times")}, str(tmp_path))
+    parts = [p.name for p in tmp_path.rglob("part-*")]
+    assert parts and all(p.endswith(".gz") for p in parts)
+
+
 def test_manifest_counts_match_raw_tables(spark, small):
     m = {(r.file_date, r.dataset): r for r in sources_jobs.drop_manifest(spark, small).collect()}
     counts = spark.read.parquet(f"{small}/results.parquet").groupBy("file_date").count().collect()
