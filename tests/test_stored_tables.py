@@ -9,7 +9,7 @@ from pitlane.functions.columns import race_timestamp
 from pitlane.operators.loads import LoadedTable, last_load_per, latest_rows, upsert_table
 from pitlane.operators.tables import Layers, replace_table, side_by_side
 from pitlane.plans import analytics, audits
-from pitlane.plans.pipeline import Pipeline
+from pitlane.plans.pipeline import ALL_TABLES, Pipeline
 from pitlane.sources.raw import DATASETS, RawDrops, raw_schema
 
 
@@ -65,6 +65,25 @@ def test_loads_merge_and_can_be_taken_back(spark, layers):
     assert values() == [11, 20, 21, 31]
 
 
+def test_loads_tell_how_a_table_grew(spark, layers):
+    table = LoadedTable(spark, layers.p("g"), latest_rows(["a", "b"]))
+    for load, rows in ((2, [(1, 1), (1, 2), (None, 1)]), (4, [(1, 2), (2, 1), (None, 1)]), (6, [(1, 1)])):
+        table.write(spark.createDataFrame(rows, "a int, b int"), load)
+    assert sorted(map(tuple, table.growth(["a", "b"], gather=["a"]).collect())) == [(2, 3, 3), (4, 3, 2), (6, 1, 0)]
+    assert spark.table(table.name).count() == 5  # NULL keys never match
+    assert sorted(map(tuple, table.growth(["a", "b"], nulls_match=True).collect())) == [(2, 3, 3), (4, 3, 1), (6, 1, 0)]
+
+
+def test_sizes_after_each_drop_are_settled_once_for_all_drops(spark, small, layers):
+    pipe = Pipeline(spark, RawDrops(spark, small), layers)
+    seen = {}
+    for d in pipe.raw.drop_dates()[:2]:
+        pipe.load_drop(d)
+        seen |= {(d, t): pipe.table(t).count() for t in ALL_TABLES}
+    assert not spark.table(layers.p("load_audit")).where("row_count IS NULL").isEmpty()
+    assert {(r.file_date, r.table_name): r.row_count for r in pipe.audit().collect()} == seen
+
+
 def test_a_race_is_read_from_the_last_load_that_carries_it(spark, layers):
     table = LoadedTable(spark, layers.p("r"), last_load_per("race"))
     for load, rows in ((2, [(1, 10), (1, 11), (900, 12)]), (4, [(1, 20)]), (6, [(70000, 30)])):
