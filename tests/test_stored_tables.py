@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitlane.functions.columns import race_timestamp
 from pitlane.operators.loads import LoadedTable, last_load_per, latest_rows, upsert_table
-from pitlane.operators.tables import Layers, replace_table, side_by_side
+from pitlane.operators.tables import Layers, replace_table, session_conf, side_by_side
 from pitlane.plans import analytics, audits
 from pitlane.plans.pipeline import ALL_TABLES, Pipeline
 from pitlane.sources.raw import DATASETS, RawDrops, raw_schema
@@ -131,6 +131,18 @@ def test_a_race_listed_twice_is_late_once(spark, tmp_path):
         (1, day, "2021-01-03", "2021-01-10", 7)]
 
 
+def test_records_are_not_shuffled_to_find_missing_ids(spark, tmp_path):
+    lap = {"raceId": 1, "driverId": 7, "lap": 1, "file_date": "2021-01-03"}
+    folder = raw_folder(
+        spark, tmp_path, races=[race(i, 2021) for i in range(5000)], drivers=[{"driverId": 7, "file_date": "2021-01-03"}],
+        lap_times=[lap, {**lap, "raceId": 9999}, {**lap, "driverId": 8}, {**lap, "file_date": "2021-01-10"},
+                   {**lap, "file_date": None}, {**lap, "lap": None}])
+    with session_conf(spark, **{"spark.sql.autoBroadcastJoinThreshold": "4000"}):  # too little for the calendar
+        rows = audits.classify_records(RawDrops(spark, folder), "lap_times")
+        assert "SortMergeJoin" not in rows._jdf.queryExecution().sparkPlan().toString()
+        assert sorted(r.reason or "" for r in rows.collect()) == ["", "null_key", "orphan", "orphan", "orphan", "orphan"]
+
+
 def test_race_start_is_utc_in_any_session_zone(spark):
     df = spark.createDataFrame([(dt.date(2021, 3, 28), "15:00:00"), (None, "15:00:00")], "d date, t string")
     zone = spark.conf.get("spark.sql.session.timeZone")
