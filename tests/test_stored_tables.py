@@ -74,6 +74,16 @@ def test_loads_tell_how_a_table_grew(spark, layers):
     assert sorted(map(tuple, table.growth(["a", "b"], nulls_match=True).collect())) == [(2, 3, 3), (4, 3, 1), (6, 1, 0)]
 
 
+def test_only_values_that_later_loads_touch_are_compared(spark, layers):
+    table = LoadedTable(spark, layers.p("w"), latest_rows(["a", "b"], "a"))
+    for load, rows in ((2, [(1, 1, 10), (1, 2, 11), (2, 1, 12), (None, 1, 13)]), (4, [(1, 2, 20), (None, 1, 21)]), (6, [(1, 2, 30), (3, 1, 31)])):
+        table.write(spark.createDataFrame(rows, "a int, b int, v int"), load)
+    assert sorted(r.v for r in spark.table(table.name).collect()) == [10, 12, 13, 21, 30, 31]
+    assert sorted(map(tuple, table.growth(["a", "b"], ["a"]).collect())) == [(2, 4, 4), (4, 2, 1), (6, 2, 1)]
+    table.merge_loads()
+    assert sorted(r.v for r in spark.table(table.name).collect()) == [10, 12, 13, 21, 30, 31]
+
+
 def test_sizes_after_each_drop_are_settled_once_for_all_drops(spark, small, layers):
     pipe = Pipeline(spark, RawDrops(spark, small), layers)
     seen = {}
