@@ -97,6 +97,13 @@ def test_a_batch_writes_its_own_rows_and_merged_batches_read_the_same(spark, sma
     assert loads.count() <= raw.table("results").count() and loads.select("load").distinct().count() <= 4
 
 
+def test_laps_that_have_landed_arrive_in_few_batches(spark, small, monkeypatch):
+    layers = Layers.fresh(spark, "test-stream")
+    monkeypatch.setattr(Layers, "fresh", staticmethod(lambda *_: layers))
+    arrivals.lap_times_arrival_stream(spark, small)
+    assert spark.table(f"{layers.p('lap_times')}_loads").select("load").distinct().count() == 1
+
+
 @pytest.mark.parametrize("dataset", ["pit_stops", "qualifying"])
 def test_array_files_stream_like_the_batch_table(spark, small, dataset):
     layers = Layers.fresh(spark, "test-stream")
