@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pitlane.functions.columns import race_timestamp
 from pitlane.operators.loads import LoadedTable, last_load_per, latest_rows, upsert_table
 from pitlane.operators.tables import Layers, replace_table, session_conf, side_by_side
-from pitlane.plans import analytics, audits
+from pitlane.plans import analytics, audits, presentation
 from pitlane.plans.pipeline import ALL_TABLES, Pipeline
 from pitlane.sources.raw import DATASETS, RawDrops, raw_schema
 
@@ -162,3 +162,20 @@ def test_race_start_is_utc_in_any_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert got == [1616943600, None]
+
+
+def test_a_long_season_is_ranked_without_writing_a_row_per_round_and_driver(spark, tmp_path):
+    """Made-up season of 40 rounds, numbered with gaps: one driver runs them all, thirty only the second."""
+    day, drivers = "2021-01-03", range(31)
+    starts = [(n, 0) for n in range(40)] + [(1, d) for d in drivers[1:]]
+    raw = raw_folder(
+        spark, tmp_path, races=[race(n, 2000, round=3 * n, circuitId="c") for n in range(40)],
+        circuits=[{"circuitId": "c", "file_date": day}], constructors=[{"constructorId": 1, "name": "T", "file_date": day}],
+        drivers=[{"driverId": d, "name": (f"D{d}", ""), "file_date": day} for d in drivers],
+        results=[result(i, n, d, 1 if d == 30 else 2) for i, (n, d) in enumerate(starts)])
+    got = presentation.standings_progression(spark, raw)
+    rows = {(r["round"], r.driver_name): (r.cum_points, r.cum_wins, r["rank"]) for r in got.collect()}
+    assert rows == {(0, "D0"): (1.0, 0, 1)} | {
+        (3 * n, f"D{d}"): (n + 1.0, 0, 1) if d == 0 else (1.0, 1, 2) if d == 30 else (1.0, 0, 3)
+        for n in range(1, 40) for d in drivers}
+    assert got.count() == len(rows) > spark.read.parquet(*got.inputFiles()).count()
