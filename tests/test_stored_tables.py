@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pitlane.functions.columns import race_timestamp
 from pitlane.operators.loads import LoadedTable, last_load_per, latest_rows, upsert_table
 from pitlane.operators.tables import Layers, replace_table, session_conf, side_by_side
-from pitlane.plans import analytics, audits, presentation
+from pitlane.plans import analytics, audits, ingest, presentation
 from pitlane.plans.pipeline import ALL_TABLES, Pipeline
 from pitlane.sources.raw import DATASETS, RawDrops, raw_schema
 
@@ -164,6 +164,17 @@ def test_race_start_is_utc_in_any_session_zone(spark):
     assert got == [1616943600, None]
 
 
+def test_only_laps_that_come_twice_are_moved(spark):
+    """Made-up laps 0 to 199 of a driver, two of them twice and one a negative number."""
+    rows = spark.range(0, 200, 1, 4).selectExpr("1L race_id", "2L driver_id", "int(id) lap", "int(id) milliseconds").union(
+        spark.sql("SELECT * FROM VALUES (1L, 2L, 7, 9), (1L, 2L, 70, 1), (1L, 2L, -58, 5), (1L, 3L, 7, 6) t"))
+    laps = rows.selectExpr("*", "'2021-01-03' file_date", "spark_partition_id() home")
+    got = ingest.one_per_drop(laps, "lap_times").withColumn("now", F.spark_partition_id()).collect()
+    found = {(r.driver_id, r.lap): r.milliseconds for r in got}
+    assert found == {(2, n): n for n in range(200)} | {(2, 7): 9, (2, -58): 5, (3, 7): 6} and len(got) == 202
+    assert all(r.home == r.now for r in got if r.lap >= 128)
+
+
 def test_a_long_season_is_ranked_without_writing_a_row_per_round_and_driver(spark, tmp_path):
     """Made-up season of 40 rounds, numbered with gaps: one driver runs them all, thirty only the second."""
     day, drivers = "2021-01-03", range(31)
